@@ -38,14 +38,23 @@ def camel_name(name: str) -> str:
     return head + "".join(p[:1].upper() + p[1:] for p in rest)
 
 
-def member(obj: Column, name: str) -> Column:
-    """The value (a variant) of the object member whose camelCase key is ``name``.
+def members(obj: Column) -> Column:
+    """An object's members as an array of (k, v) with camelCase keys, null unless an object.
 
-    Null when ``obj`` is not a JSON object or has no such member.
+    Keys are normalised once per object, so later lookups are plain comparisons.
     """
     entries = F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>"))
-    hits = F.filter(entries, lambda e: camel_key(e["key"]) == F.lit(name))
-    return F.get(hits, 0)["value"]
+    return F.transform(entries, lambda e: F.struct(camel_key(e["key"]).alias("k"), e["value"].alias("v")))
+
+
+def lookup(members_col: Column, name: str) -> Column:
+    """The value (a variant) of the member called ``name`` (camelCase), or null."""
+    return F.get(F.filter(members_col, lambda e: e["k"] == F.lit(name)), 0)["v"]
+
+
+def member(obj: Column, name: str) -> Column:
+    """The value of the object member whose camelCase key is ``name``."""
+    return lookup(members(obj), name)
 
 
 def json_string(v: Column) -> Column:
@@ -71,18 +80,25 @@ def parse_transfers(
     """
     if on_invalid not in _ON_INVALID:
         raise ValueError(f"on_invalid must be one of {_ON_INVALID}")
-    doc = F.try_parse_json(F.col(column).cast("string"))
-    data = member(doc, "data")
-    src = json_string(member(data, "srcHostname"))
-    dst = json_string(member(data, "dstHostname"))
-    meta = member(data, "fileMetadata")
-    parsed = df.select(
+    # Staged projections: each JSON document is parsed once and each object's
+    # keys are normalised once, however many fields are read from it.
+    top = df.select(*keep, members(F.try_parse_json(F.col(column).cast("string"))).alias("_top"))
+    data = top.select(*keep, members(lookup(F.col("_top"), "data")).alias("_data"))
+    fields = data.select(
+        *keep,
+        json_string(lookup(F.col("_data"), "srcHostname")).alias("_src"),
+        json_string(lookup(F.col("_data"), "dstHostname")).alias("_dst"),
+        json_string(lookup(F.col("_data"), "jobState")).alias("_state"),
+        json_string(lookup(F.col("_data"), "tErrorMessage")).alias("_error"),
+        lookup(F.col("_data"), "fileMetadata").alias("_meta"),
+    )
+    parsed = fields.select(
         *keep,
-        src.alias("_src"),
-        dst.alias("_dst"),
-        F.coalesce(json_integer(member(meta, "filesize")), F.lit(0).cast("long")).alias("_size"),
-        json_string(member(data, "jobState")).alias("_state"),
-        json_string(member(data, "tErrorMessage")).alias("_error"),
+        "_src",
+        "_dst",
+        F.coalesce(json_integer(member(F.col("_meta"), "filesize")), F.lit(0).cast("long")).alias("_size"),
+        "_state",
+        "_error",
     )
     valid = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     if on_invalid == "fail":
