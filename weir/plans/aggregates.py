@@ -306,7 +306,7 @@ def running_item_sales(spark: SparkSession, root: str, year: int = 2001) -> Data
     rows = _store_in_year(wh, year, "ss_item_sk", "ss_net_paid", calendar_cols=("d_date",))
     daily = rows.groupBy(F.col("ss_item_sk").alias("i_item_sk"), "d_date").agg(F.sum("ss_net_paid").alias("daily"))
     to_date = Window.partitionBy("i_item_sk").orderBy("d_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("cumulative", F.sum("daily").over(to_date))
+    return daily.withColumn("cumulative", F.sum("daily").over(to_date).cast(MONEY))
 
 
 RUNNING_ITEM_REVENUE_SQL = """
