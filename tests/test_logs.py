@@ -121,3 +121,12 @@ def test_runtime_summary_edge_cases(spark, tmp_path):
     files = list((tmp_path / "r").glob("part-*"))
     assert len(files) == 1
     assert files[0].read_text().splitlines() == ["q10-v2.4,0.0,0,0", "q2-v2.4,1.5,1,2", "q3-v2.4,,,"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_failure_rate_matches_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    rates = transfers.transfer_failure_rate(spark, root)
+    assert_same(rates, root, transfers.TRANSFER_FAILURE_RATE_SQL)
+    total = rates.agg(F.sum("transfers")).first()[0]
+    assert total == transfers.transfer_parse(spark, root).where("valid").count()

@@ -75,3 +75,11 @@ def test_readout_queries_match_oracle(spark, data_dir, root_name):
     assert_same(occ.readout_decode(spark, root), root, occ.DECODED_READOUT_FIELDS_SQL)
     total = occ.fpga_occupancy(spark, root).agg(F.sum("count")).first()[0]
     assert total == spark.read.parquet(f"{root}/readout_words.parquet").count()
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_dead_channels_match_oracle(spark, data_dir, root_name):
+    root = f"{data_dir}/{root_name}"
+    dead = assert_same(occ.dead_channels(spark, root), root, occ.DEAD_CHANNELS_SQL)
+    live = occ.channel_occupancy(spark, root).count()
+    assert dead > 0 and live > 0

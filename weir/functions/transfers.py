@@ -68,7 +68,11 @@ def json_integer(v: Column) -> Column:
 
 
 def parse_transfers(
-    df: DataFrame, column: str = "value", on_invalid: str = "flag", keep: tuple[str, ...] = ("partition", "offset")
+    df: DataFrame,
+    column: str = "value",
+    on_invalid: str = "flag",
+    keep: tuple[str, ...] = ("partition", "offset"),
+    extra: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Typed columns of transfer messages held as UTF-8 bytes or text.
 
@@ -77,6 +81,8 @@ def parse_transfers(
     invalid rows.  A message is valid when it is a JSON object whose ``data``
     object holds both hostnames as JSON strings.  ``on_invalid``: ``flag`` keeps
     invalid rows, ``drop`` removes them, ``fail`` raises on the first one.
+    ``extra`` adds columns: output name to (camelCase key in ``data``, kind), kind
+    ``integer`` or ``string``; a value of another JSON kind is null.
     """
     if on_invalid not in _ON_INVALID:
         raise ValueError(f"on_invalid must be one of {_ON_INVALID}")
@@ -91,6 +97,10 @@ def parse_transfers(
         json_string(lookup(F.col("_data"), "jobState")).alias("_state"),
         json_string(lookup(F.col("_data"), "tErrorMessage")).alias("_error"),
         lookup(F.col("_data"), "fileMetadata").alias("_meta"),
+        *[
+            (json_integer if kind == "integer" else json_string)(lookup(F.col("_data"), key)).alias(f"_x_{name}")
+            for name, (key, kind) in (extra or {}).items()
+        ],
     )
     parsed = fields.select(
         *keep,
@@ -99,6 +109,7 @@ def parse_transfers(
         F.coalesce(json_integer(member(F.col("_meta"), "filesize")), F.lit(0).cast("long")).alias("_size"),
         "_state",
         "_error",
+        *[f"_x_{name}" for name in (extra or {})],
     )
     valid = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     if on_invalid == "fail":
@@ -112,6 +123,7 @@ def parse_transfers(
         F.when(F.col("valid"), F.col("_size")).alias("filesize"),
         F.when(F.col("valid"), F.col("_state")).alias("job_state"),
         F.when(F.col("valid"), F.col("_error")).alias("error_message"),
+        *[F.when(F.col("valid"), F.col(f"_x_{name}")).alias(name) for name in (extra or {})],
     )
     if on_invalid == "drop":
         out = out.where(F.col("valid"))

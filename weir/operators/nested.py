@@ -65,9 +65,21 @@ def flatten_nested(
     )
 
 
-def muon_select(spark: SparkSession, root: str) -> DataFrame:
-    """The muon candidates of every event, projected out of the nested event tree."""
-    return select_nested(load_table(spark, root, "muon_events"))
+def read_tree(spark: SparkSession, path: str, tree: str = "Events") -> DataFrame:
+    """One named tree of nested events stored as Parquet under ``path``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{tree}")
+
+
+def muon_select(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
+    """The muon candidates of every event, projected out of the nested event tree.
+
+    Only the projected nested leaves are read.  With ``show`` the first 10 events
+    are printed without truncation.
+    """
+    muons = select_nested(load_table(spark, root, "muon_events"))
+    if show:
+        muons.show(10, truncate=False)
+    return muons
 
 
 def muon_flatten(spark: SparkSession, root: str) -> DataFrame:

@@ -83,3 +83,27 @@ DECODED_READOUT_FIELDS_SQL = (
     _DECODED_WORDS_SQL
     + 'SELECT "partition", "offset", HEAD, FPGA, TDC_CHANNEL, ORBIT_CNT, BX_COUNTER, TDC_MEANS FROM f'
 )
+
+
+def dead_channels(spark: SparkSession, root: str, channels: int = 512) -> DataFrame:
+    """TDC channels that delivered no word, for every FPGA that delivered any.
+
+    Malformed values are left out here, since reading them as channel 0 would
+    hide a dead channel 0.  The candidate grid is generated per FPGA seen (at
+    most 16 x ``channels`` rows) and the channels seen are removed by an anti
+    join, so nothing but distinct (FPGA, channel) pairs is shuffled.
+    """
+    words = load_table(spark, root, "readout_words").select(F.col("value").alias("event"))
+    seen = decode_words(words, "event", on_malformed="drop").select("FPGA", "TDC_CHANNEL").distinct()
+    grid = seen.select("FPGA").distinct().select(
+        "FPGA", F.explode(F.sequence(F.lit(0), F.lit(channels - 1))).alias("TDC_CHANNEL")
+    )
+    return grid.join(seen, ["FPGA", "TDC_CHANNEL"], "left_anti")
+
+
+DEAD_CHANNELS_SQL = (
+    _DECODED_WORDS_SQL.replace("FROM readout_words", "FROM readout_words WHERE octet_length(value) >= 8")
+    + """, seen AS (SELECT DISTINCT FPGA, TDC_CHANNEL FROM f)
+SELECT FPGA, range::INTEGER AS TDC_CHANNEL FROM (SELECT DISTINCT FPGA FROM seen), range(512)
+EXCEPT SELECT FPGA, TDC_CHANNEL FROM seen"""
+)

@@ -32,3 +32,40 @@ def transfer_link_volume(spark: SparkSession, root: str) -> DataFrame:
     """Link volume over all valid stored messages; redeliveries count each time."""
     messages = load_table(spark, root, "transfer_messages").select("value")
     return link_volume(parse_transfers(messages, "value", on_invalid="drop", keep=()))
+
+
+HOUR_MS = 3_600_000
+
+
+def transfer_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of FAILED transfers per source host and hour of completion.
+
+    The hour is the start of the completion hour in epoch milliseconds (null when
+    the message has no integer completion time); valid messages only.
+    """
+    messages = load_table(spark, root, "transfer_messages").select("value")
+    parsed = parse_transfers(
+        messages, "value", on_invalid="drop", keep=(), extra={"completed_ms": ("trTimestampComplete", "integer")}
+    )
+    hour = (F.floor(F.col("completed_ms") / HOUR_MS) * HOUR_MS).cast("long")
+    per_hour = parsed.groupBy("src_hostname", hour.alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.count(F.when(F.col("job_state") == "FAILED", 1)).alias("failed"),
+    )
+    return per_hour.withColumn("failure_rate", F.col("failed") / F.col("transfers"))
+
+
+TRANSFER_FAILURE_RATE_SQL = """
+WITH m AS (SELECT TRY_CAST(decode(value) AS JSON) AS j FROM transfer_messages),
+d AS (SELECT CASE WHEN json_type(j) = 'OBJECT' AND json_type(j->'data') = 'OBJECT' THEN j->'data' END AS data FROM m),
+f AS (SELECT coalesce(data->'src_hostname', data->'srcHostname') AS s, coalesce(data->'dst_hostname', data->'dstHostname') AS t,
+             coalesce(data->'job_state', data->'jobState') AS js,
+             coalesce(data->'tr_timestamp_complete', data->'trTimestampComplete') AS tc FROM d),
+v AS (SELECT s->>'$' AS src_hostname,
+             CASE WHEN json_type(tc) IN ('BIGINT', 'UBIGINT') THEN (floor((tc->>'$')::BIGINT / 3600000) * 3600000)::BIGINT END AS hour_start_ms,
+             CASE WHEN json_type(js) = 'VARCHAR' THEN js->>'$' END AS job_state
+      FROM f WHERE json_type(s) = 'VARCHAR' AND json_type(t) = 'VARCHAR')
+SELECT src_hostname, hour_start_ms, count(*) AS transfers, count(*) FILTER (WHERE job_state = 'FAILED') AS failed,
+       count(*) FILTER (WHERE job_state = 'FAILED') / count(*) AS failure_rate
+FROM v GROUP BY src_hostname, hour_start_ms
+"""

@@ -58,8 +58,13 @@ WHERE d_year BETWEEN 2000 AND 2003 GROUP BY ss_item_sk, d_date HAVING count(*) >
 
 
 def _frequent_items(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
-    pairs = frequent_item_dates(wh.spark, wh.root, p.min_count, (p.first_year, p.last_year))
-    return pairs.select(F.col("i_item_sk").alias("item_sk")).distinct()
+    rows = sold_in(
+        wh.store_sales.select("ss_item_sk", "ss_sold_date_sk"),
+        "ss_sold_date_sk",
+        days(wh.date_dim, F.col("d_year").between(p.first_year, p.last_year), "d_date"),
+    )
+    pairs = rows.groupBy("ss_item_sk", "d_date").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > p.min_count)
+    return pairs.select(F.col("ss_item_sk").alias("item_sk")).distinct()
 
 
 def _best_customers(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
@@ -78,28 +83,34 @@ def _best_customers(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
     return spends.where(F.col("spend_all") > F.lit(Decimal(p.share)) * peak).select("customer_sk")
 
 
-def _month_sales(wh: Warehouse, p: BestCustomerParams, channel: str) -> DataFrame:
+def _month_rows(wh: Warehouse, p: BestCustomerParams, channel: str) -> DataFrame:
     pre = {"catalog": "cs", "web": "ws"}[channel]
     fact = wh.catalog_sales if channel == "catalog" else wh.web_sales
     rows = fact.select(
+        F.lit(channel).alias("channel"),
         F.col(f"{pre}_item_sk").alias("item_sk"),
         F.col(f"{pre}_bill_customer_sk").alias("customer_sk"),
         F.col(f"{pre}_sold_date_sk").alias("date_sk"),
         (F.col(f"{pre}_quantity") * F.col(f"{pre}_list_price")).alias("sales"),
     )
     cal = days(wh.date_dim, (F.col("d_year") == p.year) & (F.col("d_moy") == p.month))
-    return (
-        sold_in(rows, "date_sk", cal)
-        .join(_frequent_items(wh, p), "item_sk", "left_semi")
-        .join(_best_customers(wh, p), "customer_sk", "left_semi")
+    return sold_in(rows, "date_sk", cal)
+
+
+def best_customer_month_sales(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
+    """Catalog and web sales of the month (tagged by channel) of frequent items to
+    best customers.  Both channels are stacked first, so the frequent-item and
+    best-customer sets are each built once and applied by one semi join."""
+    month = _month_rows(wh, p, "catalog").unionByName(_month_rows(wh, p, "web"))
+    return month.join(_frequent_items(wh, p), "item_sk", "left_semi").join(
+        _best_customers(wh, p), "customer_sk", "left_semi"
     )
 
 
 def best_customer_sales(spark: SparkSession, root: str, params: BestCustomerParams = BestCustomerParams()) -> DataFrame:
     """Total catalog plus web sales of the month to best customers of frequent items."""
-    wh = Warehouse(spark, root)
-    both = _month_sales(wh, params, "catalog").unionByName(_month_sales(wh, params, "web"))
-    return both.agg(F.sum("sales").cast("decimal(28,2)").alias("total"))
+    sales = best_customer_month_sales(Warehouse(spark, root), params)
+    return sales.agg(F.sum("sales").cast("decimal(28,2)").alias("total"))
 
 
 def best_customer_breakdown(
@@ -107,19 +118,16 @@ def best_customer_breakdown(
 ) -> DataFrame:
     """The same sales per customer name within each channel, first rows by name and sales."""
     wh = Warehouse(spark, root)
+    per_customer = (
+        best_customer_month_sales(wh, params)
+        .groupBy("channel", "customer_sk")
+        .agg(F.sum("sales").cast("decimal(28,2)").alias("sales"))
+    )
     names = wh.customer.select("c_customer_sk", "c_last_name", "c_first_name")
-    parts = []
-    for channel in ("catalog", "web"):
-        per_customer = _month_sales(wh, params, channel).groupBy("customer_sk").agg(
-            F.sum("sales").cast("decimal(28,2)").alias("sales")
-        )
-        parts.append(
-            per_customer.join(names, per_customer["customer_sk"] == names["c_customer_sk"]).select(
-                "c_last_name", "c_first_name", "sales"
-            )
-        )
-    stacked = parts[0].unionByName(parts[1])
-    return stacked.orderBy(
+    labelled = per_customer.join(names, per_customer["customer_sk"] == names["c_customer_sk"]).select(
+        "c_last_name", "c_first_name", "sales"
+    )
+    return labelled.orderBy(
         F.asc_nulls_first("c_last_name"), F.asc_nulls_first("c_first_name"), F.asc_nulls_first("sales")
     ).limit(top)
 
