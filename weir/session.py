@@ -47,10 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``setCheckpointDir``).  A local-mode session without one gets a new temporary
     folder; any other master must name shared storage, so this raises instead.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         # setCheckpointDir appends a per-application folder; stage beside it.
