@@ -10,6 +10,8 @@ expressions, so the same parse serves the batch job and the stream.
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,35 @@ def member(obj: Column, name: str) -> Column:
     return lookup(members(obj), name)
 
 
+def snake_name(name: str) -> str:
+    """camelCase to snake_case: ``srcHostname`` -> ``src_hostname``."""
+    return re.sub(r"([A-Z])", lambda m: "_" + m.group(1).lower(), name)
+
+
+# A key can camelise to a name without being its camelCase or single-underscore
+# snake_case spelling only if it has a run of underscores, an underscore before a
+# capital, or a trailing underscore; text without these needs no key listing.
+UNUSUAL_KEYS = r'__|_[A-Z]|_"'
+
+
+def path_value(doc: Column, *names: str, unusual: Column | None = None) -> Column:
+    """The value (a variant) at a path of camelCase member names, or null.
+
+    The camelCase and snake_case spellings are tried as direct variant paths.
+    Only when none is present, and ``unusual`` (when given) is true, does the
+    lookup normalise every key of each object on the way; ``coalesce`` and
+    ``when`` stop early, so that costly lookup runs only for unusual spellings.
+    """
+    spellings = itertools.product(*[dict.fromkeys((n, snake_name(n))) for n in names])
+    direct = [F.try_variant_get(doc, "$." + ".".join(parts), "variant") for parts in spellings]
+    general = doc
+    for n in names:
+        general = member(general, n)
+    if unusual is not None:
+        general = F.when(unusual, general)
+    return F.coalesce(*direct, general)
+
+
 def json_string(v: Column) -> Column:
     """The text of a JSON string value, null for any other kind."""
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
@@ -86,31 +117,31 @@ def parse_transfers(
     """
     if on_invalid not in _ON_INVALID:
         raise ValueError(f"on_invalid must be one of {_ON_INVALID}")
-    # Staged projections: each JSON document is parsed once and each object's
-    # keys are normalised once, however many fields are read from it.
-    top = df.select(*keep, members(F.try_parse_json(F.col(column).cast("string"))).alias("_top"))
-    data = top.select(*keep, members(lookup(F.col("_top"), "data")).alias("_data"))
-    fields = data.select(
+    # The document is parsed once in its own projection; every field is then
+    # read from the parsed variant.
+    text = F.col(column).cast("string")
+    docs = df.select(*keep, F.try_parse_json(text).alias("_doc"), text.rlike(UNUSUAL_KEYS).alias("_unusual"))
+    doc, unusual = F.col("_doc"), F.col("_unusual")
+    fields = {
+        "_src": ("string", ("data", "srcHostname")),
+        "_dst": ("string", ("data", "dstHostname")),
+        "_size": ("integer", ("data", "fileMetadata", "filesize")),
+        "_state": ("string", ("data", "jobState")),
+        "_error": ("string", ("data", "tErrorMessage")),
+        **{f"_x_{name}": (kind, ("data", key)) for name, (key, kind) in (extra or {}).items()},
+    }
+    # Variant values first, kind checks in the next projection: each lookup is
+    # evaluated once even though a check reads its value twice.
+    values = docs.select(
+        *keep, *[path_value(doc, *path, unusual=unusual).alias(f"{c}_v") for c, (_, path) in fields.items()]
+    )
+    parsed = values.select(
         *keep,
-        json_string(lookup(F.col("_data"), "srcHostname")).alias("_src"),
-        json_string(lookup(F.col("_data"), "dstHostname")).alias("_dst"),
-        json_string(lookup(F.col("_data"), "jobState")).alias("_state"),
-        json_string(lookup(F.col("_data"), "tErrorMessage")).alias("_error"),
-        lookup(F.col("_data"), "fileMetadata").alias("_meta"),
         *[
-            (json_integer if kind == "integer" else json_string)(lookup(F.col("_data"), key)).alias(f"_x_{name}")
-            for name, (key, kind) in (extra or {}).items()
+            (json_integer if kind == "integer" else json_string)(F.col(f"{c}_v")).alias(c)
+            for c, (kind, _) in fields.items()
         ],
-    )
-    parsed = fields.select(
-        *keep,
-        "_src",
-        "_dst",
-        F.coalesce(json_integer(member(F.col("_meta"), "filesize")), F.lit(0).cast("long")).alias("_size"),
-        "_state",
-        "_error",
-        *[f"_x_{name}" for name in (extra or {})],
-    )
+    ).withColumn("_size", F.coalesce(F.col("_size"), F.lit(0).cast("long")))
     valid = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     if on_invalid == "fail":
         valid = F.when(valid, F.lit(True)).otherwise(F.raise_error(F.lit("invalid transfer message")))
