@@ -104,3 +104,11 @@ def test_workload_runs_and_logs(spark, data_dir, tmp_path):
     with pytest.raises(ValueError):
         workload.select_queries(workload.default_suite(), "top_customers,nope")
     assert workload.select_queries(workload.default_suite(), "") == list(workload.default_suite())
+
+
+def test_workload_cost_based_setting_is_restored(spark, data_dir, tmp_path):
+    before = spark.conf.get("spark.sql.cbo.enabled", None)
+    log = workload.run_workload(spark, f"{data_dir}/sf0.001", names=["top_customers"], cost_based=True,
+                                result_log=str(tmp_path / "log"))
+    assert log.first().configuration.cboEnabled is True
+    assert spark.conf.get("spark.sql.cbo.enabled", None) == before

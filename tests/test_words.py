@@ -83,3 +83,27 @@ def test_dead_channels_match_oracle(spark, data_dir, root_name):
     dead = assert_same(occ.dead_channels(spark, root), root, occ.DEAD_CHANNELS_SQL)
     live = occ.channel_occupancy(spark, root).count()
     assert dead > 0 and live > 0
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_delivery_checks_match_oracle(spark, data_dir, root_name):
+    from weir.operators import delivery
+
+    root = f"{data_dir}/{root_name}"
+    checks = delivery.readout_delivery_checks(spark, root)
+    assert_same(checks, root, delivery.READOUT_DELIVERY_CHECKS_SQL)
+    assert checks.agg(F.sum("messages")).first()[0] == spark.read.parquet(f"{root}/readout_words.parquet").count()
+
+
+def test_delivery_checks_small(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [("t", 0, 0, t0, b"a"), ("t", 0, 1, t0 + dt.timedelta(seconds=5), b"a"),
+            ("t", 0, 2, t0 + dt.timedelta(seconds=2), None), ("t", 0, 3, t0, None),
+            ("t", 1, 7, t0, b"a")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    from weir.operators.delivery import delivery_checks
+
+    got = {r.partition: (r.messages, r.retries, r.late, r.max_lag_seconds) for r in delivery_checks(df).collect()}
+    assert got == {0: (4, 1, 2, 3.0), 1: (1, 0, 0, None)}

@@ -107,11 +107,30 @@ def run_workload(
     iterations: int = 1,
     timeout_s: float = 86400,
     result_log: str | None = None,
+    cost_based: bool = False,
 ) -> DataFrame:
     """Run the selected queries ``iterations`` times; append and return the result log.
 
     Queries still pending when ``timeout_s`` has passed are recorded as failures.
+    ``cost_based`` turns on cost-based optimisation and join reordering for the
+    run (using catalog statistics where tables have them) and restores the
+    previous settings afterwards.
     """
+    settings = {"spark.sql.cbo.enabled": "true", "spark.sql.cbo.joinReorder.enabled": "true"} if cost_based else {}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return _run(spark, root, suite, names, iterations, timeout_s, result_log)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _run(spark, root, suite, names, iterations, timeout_s, result_log) -> DataFrame:
     suite = dict(suite or default_suite())
     selected = select_queries(suite, names)
     started = time.time()
