@@ -21,7 +21,13 @@ READOUT_TOPIC = "dt-readout"
 TRANSFER_TOPIC = "transfer-complete"
 
 
-def fpga_occupancy_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: a large backlog is consumed in bounded, checkpointed steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def fpga_occupancy_stream(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Live words-per-FPGA count over the readout topic; the final complete table."""
     stream = read_topic(
         spark, table_topic(root, "readout_words", READOUT_TOPIC), max_files_per_trigger=max_files_per_trigger
@@ -34,7 +40,10 @@ def fpga_occupancy_stream(spark: SparkSession, root: str, max_files_per_trigger:
 def transfer_summary_stream(spark: SparkSession, root: str, interval: str = "15 seconds") -> DataFrame:
     """Summary lines of the transfer topic in processing-time batches, caught up."""
     stream = read_topic(
-        spark, table_topic(root, "transfer_messages", TRANSFER_TOPIC), columns=("partition", "offset", "value")
+        spark,
+        table_topic(root, "transfer_messages", TRANSFER_TOPIC),
+        columns=("partition", "offset", "value"),
+        max_files_per_trigger=MAX_FILES_PER_TRIGGER,
     )
     sink, quarantine = scratch_dir(spark, "transfer-sink"), scratch_dir(spark, "transfer-quarantine")
     drain(transfer_feed(stream, sink, quarantine, scratch_dir(spark, "transfer-checkpoint"), interval=interval))
