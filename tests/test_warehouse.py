@@ -112,3 +112,58 @@ def test_workload_cost_based_setting_is_restored(spark, data_dir, tmp_path):
                                 result_log=str(tmp_path / "log"))
     assert log.first().configuration.cboEnabled is True
     assert spark.conf.get("spark.sql.cbo.enabled", None) == before
+
+
+def test_stage_metrics_of_a_real_workload_run(spark, data_dir, tmp_path):
+    """A workload run in its own Spark application writes an event log whose stage
+    metrics carry each query's job group."""
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    from weir.operators.stage_metrics import metrics_report, parse_events, stage_metrics_of
+    from weir.sources.event_logs import read_event_logs
+
+    repo = str(Path(__file__).resolve().parents[1])
+    logs = tmp_path / "events"
+    logs.mkdir()
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+from weir.plans import workload
+s = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+     .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", {str(logs)!r})
+     .config("spark.checkpoint.dir", {str(tmp_path / "ckpt")!r}).getOrCreate())
+workload.run_workload(s, {data_dir + "/sf0.001"!r}, names="top_customers,customer_labels",
+                      result_log={str(tmp_path / "results")!r})
+s.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=600, capture_output=True)
+    stages = stage_metrics_of(parse_events(read_event_logs(spark, str(logs))))
+    groups = {r.job_group for r in stages.select("job_group").distinct().collect()}
+    assert {"top_customers", "customer_labels"} <= groups
+    assert stages.where("executor_run_time > 0 and tasks > 0").count() > 0
+    totals = {r.job_group: r.stages for r in metrics_report(stages).collect()}
+    assert totals["top_customers"] >= 1
+
+
+def test_event_log_source_reads_plain_and_rolling_files(spark, tmp_path):
+    import zstandard
+
+    from weir.sources.event_logs import read_event_logs
+
+    # Made-up event-log lines for the test.
+    lines = ['{"Event":"SparkListenerLogStart"}', '{"Event":"SparkListenerExecutorAdded","Executor ID":"1"}']
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "local-1").write_text("\n".join(lines) + "\n")
+    rolled = tmp_path / "logs" / "eventlog_v2_local-2"
+    rolled.mkdir()
+    for k in (1, 2):
+        (rolled / f"events_{k}_local-2.zstd").write_bytes(zstandard.ZstdCompressor().compress(("\n".join(lines) + "\n").encode()))
+    (rolled / "appstatus_local-2").write_bytes(b"")
+    rows = read_event_logs(spark, str(tmp_path / "logs")).collect()
+    per_log = {}
+    for r in rows:
+        per_log.setdefault(r.log_file.rsplit("/", 1)[-1], []).append(r.line)
+    assert per_log == {"local-1": lines, "eventlog_v2_local-2": lines + lines}
