@@ -230,24 +230,38 @@ def profile_counts(spark: SparkSession, root: str) -> dict[str, int]:
     return {t: load_table(spark, root, t).count() for t in ("ds_item", "ds_customer", *FACTS)}
 
 
+ROWS_PER_PARTITION = 2_000_000
+
+
 def generate(
     spark: SparkSession,
     out_root: str,
     base_rows: Mapping[str, int],
     scale: float = 1.0,
-    partitions: int = 100,
+    partitions: int | None = None,
     partition_facts: bool = True,
     cluster: bool = False,
 ) -> dict[str, str]:
-    """Write the six tables under ``out_root``; returns table name to path."""
+    """Write the six tables under ``out_root``; returns table name to path.
+
+    ``partitions`` fixes the number of generator tasks per table; by default each
+    task makes about two million rows, so parallelism grows with the scale.
+    """
     n = {t: max(1, int(round(c * scale))) for t, c in base_rows.items()}
+
+    def parts(rows: int) -> int:
+        return partitions or max(1, -(-rows // ROWS_PER_PARTITION))
+
+    items, customers = n["ds_item"], n["ds_customer"]
     tables = {
-        "ds_date_dim": date_dim(spark, min(partitions, 8)),
-        "ds_item": item(spark, n["ds_item"], partitions),
-        "ds_customer": customer(spark, n["ds_customer"], partitions),
-        "ds_store_sales": store_sales(spark, n["ds_store_sales"], n["ds_item"], n["ds_customer"], partitions),
-        "ds_catalog_sales": channel_sales(spark, "cs", n["ds_catalog_sales"], n["ds_item"], n["ds_customer"], partitions, 200),
-        "ds_web_sales": channel_sales(spark, "ws", n["ds_web_sales"], n["ds_item"], n["ds_customer"], partitions, 300),
+        "ds_date_dim": date_dim(spark, min(parts(CALENDAR_DAYS), 8)),
+        "ds_item": item(spark, items, parts(items)),
+        "ds_customer": customer(spark, customers, parts(customers)),
+        "ds_store_sales": store_sales(spark, n["ds_store_sales"], items, customers, parts(n["ds_store_sales"])),
+        "ds_catalog_sales": channel_sales(
+            spark, "cs", n["ds_catalog_sales"], items, customers, parts(n["ds_catalog_sales"]), 200
+        ),
+        "ds_web_sales": channel_sales(spark, "ws", n["ds_web_sales"], items, customers, parts(n["ds_web_sales"]), 300),
     }
     paths = {}
     for name, df in tables.items():
