@@ -45,3 +45,23 @@ def test_suffix_and_pinned_scan(spark, tmp_path):
     assert ("h1", "", None) in pinned and ("7", None, None) in pinned
     assert (None, "42", None) in pinned and (None, "batch", 1) in pinned
     assert (None, None, None) in pinned
+
+
+def test_metric_summary_matches_sql(spark, data_dir):
+    from tests.oracle import assert_same
+    from weir.operators import archive_metrics as am
+
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_dir}/{scale}"
+        assert assert_same(am.archive_metric_summary(spark, root), root, am.ARCHIVE_METRIC_SUMMARY_SQL) > 0
+
+
+def test_metric_values_skip_non_numeric(spark):
+    from weir.operators.archive_metrics import metric_values
+
+    # Made-up monitoring records for the test.
+    lines = ['{"metric_name":"m","body":{"metrics":{"a":1,"b":2.5,"note":"x","c":null,"d":{"e":1}}}}',
+             '{"metric_name":"m","body":{"metrics":"oops"}}', '{"metric_name":"m",', '[1]']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = sorted((r.metric, r.value) for r in metric_values(df).collect())
+    assert got == [("a", 1.0), ("b", 2.5)]
