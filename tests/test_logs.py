@@ -5,37 +5,16 @@ from tests.oracle import assert_same, rows_of
 from weir.functions.transfers import camel_name, camelize_fields, parse_transfers, rename_fields, summarize_transfers
 from weir.operators import nested, runtimes, stage_metrics, transfers
 
-TRANSFER_PARSE_SQL = """
-WITH m AS (SELECT "partition", "offset", TRY_CAST(decode(value) AS JSON) AS j FROM transfer_messages),
-d AS (SELECT "partition", "offset",
-        CASE WHEN json_type(j) = 'OBJECT' THEN coalesce(j->'data', NULL) END AS data FROM m),
-f AS (SELECT "partition", "offset",
-        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'src_hostname', data->'srcHostname') END AS s,
-        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'dst_hostname', data->'dstHostname') END AS t,
-        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'file_metadata', data->'fileMetadata') END AS fm,
-        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'job_state', data->'jobState') END AS js,
-        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'t__error_message', data->'tErrorMessage') END AS em
-      FROM d),
-v AS (SELECT *, coalesce(json_type(s) = 'VARCHAR' AND json_type(t) = 'VARCHAR', false) AS valid FROM f)
-SELECT "partition", "offset", valid,
-  CASE WHEN valid THEN s->>'$' END AS src_hostname,
-  CASE WHEN valid THEN t->>'$' END AS dst_hostname,
-  CASE WHEN valid THEN CASE WHEN json_type(fm) = 'OBJECT' AND json_type(coalesce(fm->'filesize', NULL)) IN ('BIGINT', 'UBIGINT')
-                            THEN (fm->>'filesize')::BIGINT ELSE 0 END END AS filesize,
-  CASE WHEN valid AND json_type(js) = 'VARCHAR' THEN js->>'$' END AS job_state,
-  CASE WHEN valid AND json_type(em) = 'VARCHAR' THEN em->>'$' END AS error_message
-FROM v
-"""
-
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_transfer_parse_matches_sql(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
     parsed = transfers.transfer_parse(spark, root)
-    assert_same(parsed, root, TRANSFER_PARSE_SQL)
+    assert_same(parsed, root, transfers.TRANSFER_FIELDS_SQL)
     n_valid = parsed.where("valid").count()
     assert 0 < n_valid < parsed.count()
     volume = transfers.transfer_link_volume(spark, root)
+    assert_same(volume, root, transfers.TRANSFER_LINK_VOLUME_SQL)
     assert volume.agg(F.sum("transfers")).first()[0] == n_valid
 
 

@@ -165,3 +165,13 @@ WITH ev AS (SELECT log_file, line::JSON AS j FROM event_log WHERE json_valid(lin
 SELECT log_file, string_agg(j->'Executor Info'->>'Host', ',' ORDER BY TRY_CAST(j->>'Executor ID' AS BIGINT), j->'Executor Info'->>'Host') AS hosts
 FROM ev WHERE j->>'Event' = 'SparkListenerExecutorAdded' GROUP BY log_file
 """
+
+STAGE_METRIC_TOTALS_SQL = (
+    "WITH s AS ("
+    + STAGE_METRICS_SQL
+    + ") SELECT log_file, job_group, count(*) AS stages, sum(tasks)::BIGINT AS tasks, "
+    "sum(duration_ms)::BIGINT AS elapsed_ms, sum(executor_run_time)::BIGINT AS executor_run_time, "
+    "sum(executor_cpu_time)::BIGINT AS executor_cpu_time, sum(bytes_read)::BIGINT AS bytes_read, "
+    "sum(shuffle_bytes_written)::BIGINT AS shuffle_bytes_written, "
+    "sum(memory_bytes_spilled + disk_bytes_spilled)::BIGINT AS spilled_bytes FROM s GROUP BY log_file, job_group"
+)

@@ -15,6 +15,45 @@ def transfer_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_transfers(messages, "value", on_invalid="flag")
 
 
+# DuckDB statement of the parsed fields: keys are matched in their snake_case or
+# camelCase spelling (the double-underscore spelling for the error message).
+TRANSFER_FIELDS_SQL = """
+WITH m AS (SELECT "partition", "offset", TRY_CAST(decode(value) AS JSON) AS j FROM transfer_messages),
+d AS (SELECT "partition", "offset",
+        CASE WHEN json_type(j) = 'OBJECT' THEN coalesce(j->'data', NULL) END AS data FROM m),
+f AS (SELECT "partition", "offset",
+        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'src_hostname', data->'srcHostname') END AS s,
+        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'dst_hostname', data->'dstHostname') END AS t,
+        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'file_metadata', data->'fileMetadata') END AS fm,
+        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'job_state', data->'jobState') END AS js,
+        CASE WHEN json_type(data) = 'OBJECT' THEN coalesce(data->'t__error_message', data->'tErrorMessage') END AS em
+      FROM d),
+v AS (SELECT *, coalesce(json_type(s) = 'VARCHAR' AND json_type(t) = 'VARCHAR', false) AS valid FROM f)
+SELECT "partition", "offset", valid,
+  CASE WHEN valid THEN s->>'$' END AS src_hostname,
+  CASE WHEN valid THEN t->>'$' END AS dst_hostname,
+  CASE WHEN valid THEN CASE WHEN json_type(fm) = 'OBJECT' AND json_type(coalesce(fm->'filesize', NULL)) IN ('BIGINT', 'UBIGINT')
+                            THEN (fm->>'filesize')::BIGINT ELSE 0 END END AS filesize,
+  CASE WHEN valid AND json_type(js) = 'VARCHAR' THEN js->>'$' END AS job_state,
+  CASE WHEN valid AND json_type(em) = 'VARCHAR' THEN em->>'$' END AS error_message
+FROM v
+"""
+
+TRANSFER_LINK_VOLUME_SQL = (
+    "WITH p AS ("
+    + TRANSFER_FIELDS_SQL
+    + ") SELECT src_hostname, dst_hostname, count(*) AS transfers, sum(filesize)::BIGINT AS bytes, "
+    "count(*) FILTER (WHERE job_state = 'FAILED') AS failed FROM p WHERE valid GROUP BY src_hostname, dst_hostname"
+)
+
+TRANSFER_SUMMARY_LINES_SQL = (
+    "WITH p AS ("
+    + TRANSFER_FIELDS_SQL
+    + ") SELECT \"partition\", \"offset\", 'From: ' || src_hostname || '; To: ' || dst_hostname || '; Size: ' "
+    "|| filesize::VARCHAR AS summary FROM p WHERE valid"
+)
+
+
 def link_volume(parsed: DataFrame) -> DataFrame:
     """Transfers, bytes and failures per (source, destination) host pair."""
     return (
