@@ -35,7 +35,7 @@ def camel_key(key: Column) -> Column:
 
 def camel_name(name: str) -> str:
     """The same rule as ``camel_key`` for a Python string."""
-    parts = [p for p in name.split("_")]
+    parts = name.split("_")
     head, rest = parts[0], [p for p in parts[1:] if p]
     return head + "".join(p[:1].upper() + p[1:] for p in rest)
 
@@ -70,22 +70,39 @@ def snake_name(name: str) -> str:
 UNUSUAL_KEYS = r'__|_[A-Z]|_"'
 
 
-def path_value(doc: Column, *names: str, unusual: Column | None = None) -> Column:
-    """The value (a variant) at a path of camelCase member names, or null.
+class PathReader:
+    """Reads values at paths of camelCase member names from one parsed document.
 
-    The camelCase and snake_case spellings are tried as direct variant paths.
-    Only when none is present, and ``unusual`` (when given) is true, does the
-    lookup normalise every key of each object on the way; ``coalesce`` and
-    ``when`` stop early, so that costly lookup runs only for unusual spellings.
+    The snake_case and camelCase spellings are tried as direct variant paths.
+    Only when none is present, and ``unusual`` (when given) is true, are the keys
+    of each object on the way normalised; ``coalesce`` and ``when`` stop early,
+    so that costly lookup runs only for unusual spellings.  The normalised
+    members of each object are built once and shared by all paths through it.
     """
-    spellings = itertools.product(*[dict.fromkeys((n, snake_name(n))) for n in names])
-    direct = [F.try_variant_get(doc, "$." + ".".join(parts), "variant") for parts in spellings]
-    general = doc
-    for n in names:
-        general = member(general, n)
-    if unusual is not None:
-        general = F.when(unusual, general)
-    return F.coalesce(*direct, general)
+
+    def __init__(self, doc: Column, unusual: Column | None = None):
+        self.doc, self.unusual = doc, unusual
+        self._members: dict[tuple[str, ...], Column] = {(): members(doc)}
+
+    def _members_at(self, prefix: tuple[str, ...]) -> Column:
+        if prefix not in self._members:
+            parent = self._members_at(prefix[:-1])
+            self._members[prefix] = members(lookup(parent, prefix[-1]))
+        return self._members[prefix]
+
+    def value(self, *names: str) -> Column:
+        # snake_case first: the usual spelling, so coalesce mostly stops there.
+        spellings = itertools.product(*[dict.fromkeys((snake_name(n), n)) for n in names])
+        direct = [F.try_variant_get(self.doc, "$." + ".".join(parts), "variant") for parts in spellings]
+        general = lookup(self._members_at(tuple(names[:-1])), names[-1])
+        if self.unusual is not None:
+            general = F.when(self.unusual, general)
+        return F.coalesce(*direct, general)
+
+
+def path_value(doc: Column, *names: str, unusual: Column | None = None) -> Column:
+    """The value (a variant) at a path of camelCase member names, or null."""
+    return PathReader(doc, unusual).value(*names)
 
 
 def json_string(v: Column) -> Column:
@@ -132,9 +149,8 @@ def parse_transfers(
     }
     # Variant values first, kind checks in the next projection: each lookup is
     # evaluated once even though a check reads its value twice.
-    values = docs.select(
-        *keep, *[path_value(doc, *path, unusual=unusual).alias(f"{c}_v") for c, (_, path) in fields.items()]
-    )
+    reader = PathReader(doc, unusual)
+    values = docs.select(*keep, *[reader.value(*path).alias(f"{c}_v") for c, (_, path) in fields.items()])
     parsed = values.select(
         *keep,
         *[
