@@ -40,10 +40,23 @@ METRICS = (
 )
 
 
-def parse_events(lines: DataFrame, column: str = "line", keep: tuple[str, ...] = ("log_file",)) -> DataFrame:
-    """Parsed events; lines that are not JSON objects are dropped."""
+def parse_events(
+    lines: DataFrame, column: str = "line", keep: tuple[str, ...] = ("log_file",), events: tuple[str, ...] = ()
+) -> DataFrame:
+    """Parsed events; lines that are not JSON objects are dropped.
+
+    With ``events``, lines are first screened by a regular expression on the
+    event name, so the task-end events that make up most of a real log are never
+    JSON-parsed; the parsed name is still checked, so the screen only saves work.
+    """
+    if events:
+        names = "|".join(events)
+        lines = lines.where(F.col(column).rlike(f'"Event"\\s*:\\s*"({names})"'))
     ev = lines.select(*keep, F.from_json(F.col(column), EVENT_SCHEMA).alias("e"))
-    return ev.where(F.col("e.Event").isNotNull()).select(*keep, "e.*")
+    ev = ev.where(F.col("e.Event").isNotNull())
+    if events:
+        ev = ev.where(F.col("e.Event").isin(*events))
+    return ev.select(*keep, "e.*")
 
 
 def accumulable(accs: Column, name: str) -> Column:
@@ -83,7 +96,8 @@ def stage_metrics_of(events: DataFrame) -> DataFrame:
 
 def stage_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per completed stage attempt metrics over the stored event logs."""
-    return stage_metrics_of(parse_events(load_table(spark, root, "event_log")))
+    events = ("SparkListenerStageSubmitted", "SparkListenerStageCompleted")
+    return stage_metrics_of(parse_events(load_table(spark, root, "event_log"), events=events))
 
 
 def metrics_report(stages: DataFrame) -> DataFrame:
@@ -124,7 +138,7 @@ def concat_values(
 
 def executor_hosts_concat(spark: SparkSession, root: str) -> DataFrame:
     """Executor hosts of each application log as one comma-separated string."""
-    events = parse_events(load_table(spark, root, "event_log"))
+    events = parse_events(load_table(spark, root, "event_log"), events=("SparkListenerExecutorAdded",))
     added = events.where(F.col("Event") == "SparkListenerExecutorAdded").select(
         "log_file",
         F.col("`Executor ID`").try_cast("bigint").alias("executor_id"),
