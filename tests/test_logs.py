@@ -109,3 +109,22 @@ def test_failure_rate_matches_sql(spark, data_dir, scale):
     assert_same(rates, root, transfers.TRANSFER_FAILURE_RATE_SQL)
     total = rates.agg(F.sum("transfers")).first()[0]
     assert total == transfers.transfer_parse(spark, root).where("valid").count()
+
+
+def test_camel_key_matches_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from weir.functions.transfers import camel_key
+
+    keys = []
+
+    @settings(max_examples=200, database=None)
+    @given(st.text(alphabet="abcXY_1", min_size=0, max_size=12))
+    def collect(k):
+        keys.append(k)
+
+    collect()
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r.k: r.c for r in df.select("k", camel_key(F.col("k")).alias("c")).collect()}
+    assert all(got[k] == camel_name(k) for k in keys), [(k, got[k], camel_name(k)) for k in keys if got[k] != camel_name(k)][:5]

@@ -63,9 +63,11 @@ def test_occupancy_stream_resumes_after_restart(spark, tmp_path):
     assert first  # the first run already emitted a complete table
 
 
-def test_occupancy_stream_equals_batch(spark, sf001):
-    stream = jobs.fpga_occupancy_stream(spark, sf001)
-    assert rows_of(stream) == rows_of(occ.fpga_occupancy(spark, sf001))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_occupancy_stream_equals_batch(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    stream = jobs.fpga_occupancy_stream(spark, root)
+    assert rows_of(stream) == rows_of(occ.fpga_occupancy(spark, root))
 
 
 def test_transfer_feed_quarantines_invalid(spark, tmp_path):
