@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +40,11 @@ FROM ds_customer
 def sales_around_date(spark: SparkSession, root: str, reference: str = "2000-03-11", span_days: int = 30) -> DataFrame:
     """Store revenue per item in the span before and the span from a reference date."""
     wh = Warehouse(spark, root)
-    ref = dt.date.fromisoformat(reference)
-    lo, hi = ref - dt.timedelta(days=span_days), ref + dt.timedelta(days=span_days)
-    cal = days(wh.date_dim, F.col("d_date").between(F.lit(lo), F.lit(hi)), "d_date")
+    ref = F.to_date(F.lit(reference))
+    window = F.col("d_date").between(F.date_sub(ref, span_days), F.date_add(ref, span_days))
+    cal = days(wh.date_dim, window, "d_date")
     rows = sold_in(wh.store_sales.select("ss_item_sk", "ss_net_paid", "ss_sold_date_sk"), "ss_sold_date_sk", cal)
-    before = F.col("d_date") < F.lit(ref)
+    before = F.col("d_date") < ref
     return rows.groupBy(F.col("ss_item_sk").alias("i_item_sk")).agg(
         F.coalesce(F.sum(F.when(before, F.col("ss_net_paid"))), zero_money()).alias("sales_before"),
         F.coalesce(F.sum(F.when(~before, F.col("ss_net_paid"))), zero_money()).alias("sales_after"),
