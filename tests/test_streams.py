@@ -174,3 +174,9 @@ def test_throughput_edge_cases(spark):
                                 "pass long, record_index long, due_ms long, sent_ms long")
     out = {r["pass"]: (r.records, r.seconds, r.rate) for r in throughput(log).collect()}
     assert out == {0: (1, 0.0, None), 1: (3, 2.5, 1)}
+
+
+def test_stream_jobs_read_tables_stored_as_directories(spark, sf0001, tmp_path):
+    root = tmp_path / "wh"
+    spark.read.parquet(f"{sf0001}/readout_words.parquet").repartition(3).write.parquet(str(root / "readout_words.parquet"))
+    assert rows_of(jobs.fpga_occupancy_stream(spark, str(root))) == rows_of(occ.fpga_occupancy(spark, sf0001))
