@@ -48,15 +48,28 @@ def occupancy_feed(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Start the live occupancy count; each batch writes the complete table."""
+    """Start the live occupancy count; each batch writes the complete table.
+
+    The running state has at most one row per FPGA (16), and every input
+    partition is aggregated before the shuffle, so a handful of state partitions
+    serve any input volume; each state partition costs file writes per batch.
+    The count is fixed in the checkpoint when the query first starts.
+    """
     counts = occupancy_counts(stream)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_snapshot)
-    return _start(writer, checkpoint, trigger, name)
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start(writer, checkpoint, trigger, name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
