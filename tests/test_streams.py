@@ -159,7 +159,7 @@ def test_schedule_and_paced_publish(spark, tmp_path):
     assert got == [(p, k, (p * 6 + k) * 100, order[k]) for p in range(2) for k in range(6)]
     topic = Topic(name="r", transport="files", path=str(tmp_path / "topic"))
     log = str(tmp_path / "log")
-    publish_paced(spark, sched, topic, log, slice_ms=400)
+    publish_paced(spark, sched, topic, log, slice_ms=400, speed=2.0)
     sent = spark.read.parquet(log)
     assert sent.count() == 12
     assert read_topic(spark, topic, stream=False).count() == 12
