@@ -128,3 +128,11 @@ def test_camel_key_matches_python_rule(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = {r.k: r.c for r in df.select("k", camel_key(F.col("k")).alias("c")).collect()}
     assert all(got[k] == camel_name(k) for k in keys), [(k, got[k], camel_name(k)) for k in keys if got[k] != camel_name(k)][:5]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_lag_matches_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    lag = transfers.transfer_delivery_lag(spark, root)
+    assert_same(lag, root, transfers.TRANSFER_DELIVERY_LAG_SQL)
+    assert lag.agg(F.sum("late")).first()[0] > 0

@@ -108,3 +108,44 @@ SELECT src_hostname, hour_start_ms, count(*) AS transfers, count(*) FILTER (WHER
        count(*) FILTER (WHERE job_state = 'FAILED') / count(*) AS failure_rate
 FROM v GROUP BY src_hostname, hour_start_ms
 """
+
+
+def transfer_delivery_lag(spark: SparkSession, root: str, late_after_s: int = 3600) -> DataFrame:
+    """Delay between transfer completion and delivery to the topic, per source host.
+
+    Over valid messages with an integer completion time: messages, how many
+    arrived more than ``late_after_s`` seconds after completion, and the mean and
+    largest delay in seconds (message timestamp minus completion time).
+    """
+    messages = load_table(spark, root, "transfer_messages").select("timestamp", "value")
+    parsed = parse_transfers(
+        messages,
+        "value",
+        on_invalid="drop",
+        keep=("timestamp",),
+        extra={"completed_ms": ("trTimestampComplete", "integer")},
+    ).where(F.col("completed_ms").isNotNull())
+    lag = (F.unix_micros("timestamp") - F.col("completed_ms") * 1000) / 1e6
+    return (
+        parsed.withColumn("lag", lag)
+        .groupBy("src_hostname")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("lag") > late_after_s, 1)).alias("late"),
+            F.avg("lag").alias("mean_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
+        )
+    )
+
+
+TRANSFER_DELIVERY_LAG_SQL = """
+WITH m AS (SELECT timestamp AS ts, TRY_CAST(decode(value) AS JSON) AS j FROM transfer_messages),
+d AS (SELECT ts, CASE WHEN json_type(j) = 'OBJECT' AND json_type(j->'data') = 'OBJECT' THEN j->'data' END AS data FROM m),
+f AS (SELECT ts, coalesce(data->'src_hostname', data->'srcHostname') AS s, coalesce(data->'dst_hostname', data->'dstHostname') AS t,
+             coalesce(data->'tr_timestamp_complete', data->'trTimestampComplete') AS tc FROM d),
+v AS (SELECT s->>'$' AS src_hostname, (epoch_us(ts) - (tc->>'$')::BIGINT * 1000) / 1e6 AS lag
+      FROM f WHERE json_type(s) = 'VARCHAR' AND json_type(t) = 'VARCHAR' AND json_type(tc) IN ('BIGINT', 'UBIGINT'))
+SELECT src_hostname, count(*) AS messages, count(*) FILTER (WHERE lag > 3600) AS late,
+       avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+FROM v GROUP BY src_hostname
+"""
