@@ -136,3 +136,10 @@ def test_delivery_lag_matches_sql(spark, data_dir, scale):
     lag = transfers.transfer_delivery_lag(spark, root)
     assert_same(lag, root, transfers.TRANSFER_DELIVERY_LAG_SQL)
     assert lag.agg(F.sum("late")).first()[0] > 0
+
+
+def test_with_size_defaults_missing_values(spark):
+    from weir.functions.transfers import with_size
+
+    df = spark.createDataFrame([((5,),), ((None,),), (None,)], "fileMetadata struct<filesize: bigint>")
+    assert [r.size for r in with_size(df).collect()] == [5, 0, 0]

@@ -180,3 +180,28 @@ def test_stream_jobs_read_tables_stored_as_directories(spark, sf0001, tmp_path):
     root = tmp_path / "wh"
     spark.read.parquet(f"{sf0001}/readout_words.parquet").repartition(3).write.parquet(str(root / "readout_words.parquet"))
     assert rows_of(jobs.fpga_occupancy_stream(spark, str(root))) == rows_of(occ.fpga_occupancy(spark, sf0001))
+
+
+def test_publish_stream_round_trip(spark, tmp_path):
+    from weir.sinks.topics import publish_stream
+
+    src = tmp_path / "in"
+    src.mkdir()
+    _topic_file(str(src / "a.parquet"), _words(lambda i: i % 4, 30, 0))
+    _topic_file(str(src / "b.parquet"), _words(lambda i: 1, 12, 30) + [(0, 42, None)])
+    out = Topic(name="copy", transport="files", path=str(tmp_path / "out"))
+    stream = read_topic(spark, Topic(name="t", transport="files", path=str(src)), max_files_per_trigger=1)
+    drain(publish_stream(stream, out, str(tmp_path / "ckpt"), trigger={"availableNow": True}))
+    back = read_topic(spark, out, stream=False, columns=("key", "value"))
+    want = spark.read.parquet(str(src)).select(F.lit(None).cast("binary").alias("key"), "value")
+    assert rows_of(back) == rows_of(want)
+
+
+def test_console_preview_runs(spark, tmp_path):
+    from weir.streaming.feeds import preview_sink
+
+    src = tmp_path / "in"
+    src.mkdir()
+    _topic_file(str(src / "a.parquet"), _words(lambda i: 2, 5, 0))
+    stream = read_topic(spark, Topic(name="t", transport="files", path=str(src)), columns=("offset", "value"))
+    drain(preview_sink(stream, n=3, checkpoint=str(tmp_path / "ckpt"), trigger={"availableNow": True}))

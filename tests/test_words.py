@@ -107,3 +107,12 @@ def test_delivery_checks_small(spark):
 
     got = {r.partition: (r.messages, r.retries, r.late, r.max_lag_seconds) for r in delivery_checks(df).collect()}
     assert got == {0: (4, 1, 2, 3.0), 1: (1, 0, 0, None)}
+
+
+def test_big_endian_words(spark):
+    word = encode_word({"FPGA": 9, "TDC_CHANNEL": 300, "ORBIT_CNT": (1 << 32) - 5}, byte_order="big")
+    df = spark.createDataFrame([(word,)], "event binary")
+    row = decode_words(df, byte_order="big").first()
+    assert (row.FPGA, row.TDC_CHANNEL, row.ORBIT_CNT) == (9, 300, -5)
+    with pytest.raises(ValueError):
+        decode_words(df, byte_order="middle")
