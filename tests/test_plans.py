@@ -66,3 +66,9 @@ def test_calendar_is_broadcast_and_fact_filter_pushed(spark, sf001):
 def test_muon_projection_prunes_nested_leaves(spark, sf001):
     schema = _scans(_plan(nested.muon_select(spark, sf001, show=False)))[0]["ReadSchema"]
     assert "present" not in schema and "reco::LeafCandidate" in schema
+
+
+def test_stage_metrics_scan_the_logs_once(spark, sf001):
+    plan = _plan(stage_metrics.stage_metrics(spark, sf001))
+    assert len(_scans(plan)) == 1
+    assert "Join" not in plan.split("\n\n")[0]

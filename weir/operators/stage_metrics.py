@@ -66,31 +66,34 @@ def accumulable(accs: Column, name: str) -> Column:
 
 
 def stage_metrics_of(events: DataFrame) -> DataFrame:
-    """One row per completed stage attempt with its job group and metrics."""
+    """One row per completed stage attempt with its job group and metrics.
+
+    Submitted and completed events are read in one pass and grouped by (log,
+    stage, attempt): the job group comes from the submitted event, everything
+    else from the completed ones, which are kept as a list (an attempt completes
+    once, or a few times when a log repeats lines) and exploded back into rows.
+    One scan and one shuffle, no join.
+    """
     info = F.col("`Stage Info`")
-    completed = events.where(F.col("Event") == "SparkListenerStageCompleted").select(
+    completed = F.col("Event") == "SparkListenerStageCompleted"
+    rows = events.where(F.col("Event").isin("SparkListenerStageSubmitted", "SparkListenerStageCompleted")).select(
         "log_file",
         info["Stage ID"].alias("stage_id"),
         info["Stage Attempt ID"].alias("attempt"),
-        info["Number of Tasks"].alias("tasks"),
-        (info["Completion Time"] - info["Submission Time"]).alias("duration_ms"),
-        info["Failure Reason"].isNotNull().alias("failed"),
-        *[accumulable(info["Accumulables"], acc).alias(col) for col, acc in METRICS],
+        completed.alias("completed"),
+        F.when(~completed, F.col("Properties").getItem("spark.jobGroup.id")).alias("job_group"),
+        F.when(completed, info["Number of Tasks"]).alias("tasks"),
+        F.when(completed, info["Completion Time"] - info["Submission Time"]).alias("duration_ms"),
+        F.when(completed, info["Failure Reason"].isNotNull()).alias("failed"),
+        *[F.when(completed, accumulable(info["Accumulables"], acc)).alias(col) for col, acc in METRICS],
     )
-    submitted = (
-        events.where(F.col("Event") == "SparkListenerStageSubmitted")
-        .select(
-            "log_file",
-            info["Stage ID"].alias("stage_id"),
-            info["Stage Attempt ID"].alias("attempt"),
-            F.col("Properties").getItem("spark.jobGroup.id").alias("job_group"),
-        )
-        .groupBy("log_file", "stage_id", "attempt")
-        .agg(F.max("job_group").alias("job_group"))
+    measures = ["tasks", "duration_ms", "failed", *[c for c, _ in METRICS]]
+    grouped = rows.groupBy("log_file", "stage_id", "attempt").agg(
+        F.max("job_group").alias("job_group"),
+        F.collect_list(F.when(F.col("completed"), F.struct(*measures))).alias("done"),
     )
-    joined = completed.join(submitted, ["log_file", "stage_id", "attempt"], "left")
-    return joined.select(
-        "log_file", "stage_id", "attempt", "job_group", "tasks", "duration_ms", "failed", *[c for c, _ in METRICS]
+    return grouped.select("log_file", "stage_id", "attempt", "job_group", F.explode("done").alias("d")).select(
+        "log_file", "stage_id", "attempt", "job_group", *[F.col(f"d.{c}").alias(c) for c in measures]
     )
 
 
