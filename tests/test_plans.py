@@ -72,3 +72,10 @@ def test_stage_metrics_scan_the_logs_once(spark, sf001):
     plan = _plan(stage_metrics.stage_metrics(spark, sf001))
     assert len(_scans(plan)) == 1
     assert "Join" not in plan.split("\n\n")[0]
+
+
+def test_delivery_checks_scan_the_topic_once(spark, sf001):
+    plan = _plan(delivery.readout_delivery_checks(spark, sf001))
+    assert len(_scans(plan)) == 1
+    tree = plan.split("\n\n")[0]
+    assert "Join" not in tree and "Window" not in tree

@@ -1,10 +1,12 @@
 """Delivery checks on a stored message topic: producer retries and late messages.
 
-Each message is compared with the message just before it in its partition.  The
-predecessor is found by an equi-join on (topic, partition, offset - 1) rather
-than a window ordered by offset: a window would sort a whole topic partition in
-one task, while the join hashes unique (partition, offset) keys, so even a
-partition holding a third of all messages is spread over every task.
+Each message is compared with the message just before it in its partition.
+Every message is emitted twice, under its own offset and under the next one, and
+the rows are grouped by (topic, partition, offset): each group then holds a
+message and its predecessor.  This is one scan and one shuffle of unique keys,
+with no join and no window: a window ordered by offset would sort a whole topic
+partition in one task, while hashing (partition, offset) spreads even a
+partition holding a third of all messages over every task.
 """
 
 from __future__ import annotations
@@ -19,19 +21,23 @@ def delivery_checks(messages: DataFrame) -> DataFrame:
     """Per (topic, partition): messages, retries (a non-null value equal to the
     previous offset's value), late messages (timestamp earlier than the previous
     offset's) and the largest such lag in seconds."""
-    cur = messages.select("topic", "partition", "offset", "timestamp", "value")
-    prev = messages.select(
-        "topic",
-        "partition",
-        (F.col("offset") + 1).alias("offset"),
-        F.col("timestamp").alias("prev_timestamp"),
-        F.col("value").alias("prev_value"),
+    as_self = F.struct(F.col("offset").alias("key"), F.lit(True).alias("own"))
+    as_next = F.struct((F.col("offset") + 1).alias("key"), F.lit(False).alias("own"))
+    rows = messages.select(
+        "topic", "partition", "timestamp", "value", F.explode(F.array(as_self, as_next)).alias("k")
     )
-    paired = cur.join(prev, ["topic", "partition", "offset"], "left")
+    own = F.col("k.own")
+    paired = rows.groupBy("topic", "partition", F.col("k.key").alias("offset")).agg(
+        F.count(F.when(own, 1)).alias("present"),
+        F.max(F.when(own, F.col("timestamp"))).alias("timestamp"),
+        F.max(F.when(own, F.col("value"))).alias("value"),
+        F.max(F.when(~own, F.col("timestamp"))).alias("prev_timestamp"),
+        F.max(F.when(~own, F.col("value"))).alias("prev_value"),
+    ).where(F.col("present") > 0)
     lag = (F.unix_micros("prev_timestamp") - F.unix_micros("timestamp")) / 1e6
     retry = F.col("value").isNotNull() & (F.col("value") == F.col("prev_value"))
     return paired.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.sum("present").alias("messages"),
         F.count(F.when(retry, 1)).alias("retries"),
         F.count(F.when(lag > 0, 1)).alias("late"),
         F.max(F.when(lag > 0, lag)).alias("max_lag_seconds"),
