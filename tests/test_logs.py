@@ -143,3 +143,23 @@ def test_with_size_defaults_missing_values(spark):
 
     df = spark.createDataFrame([((5,),), ((None,),), (None,)], "fileMetadata struct<filesize: bigint>")
     assert [r.size for r in with_size(df).collect()] == [5, 0, 0]
+
+
+def test_stage_totals_report_is_one_csv_with_header(spark, sf001, tmp_path):
+    report = tmp_path / "totals"
+    totals = stage_metrics.stage_metrics_totals(spark, sf001, report_path=str(report))
+    parts = list(report.glob("part-*.csv"))
+    assert len(parts) == 1
+    lines = parts[0].read_text().splitlines()
+    assert lines[0].split(",")[:3] == ["log_file", "job_group", "stages"]
+    assert len(lines) == totals.count() + 1
+
+
+def test_count_records_and_preview(spark):
+    from weir.operators.occupancy import count_records
+    from weir.sources.json_archive import preview
+
+    df = spark.range(25).withColumnRenamed("id", "k")
+    assert count_records(df).first().records == 25
+    head = preview(df, n=4, order_by=("k",))
+    assert [r.k for r in head.collect()] == [0, 1, 2, 3]
