@@ -157,7 +157,7 @@ def test_stage_totals_report_is_one_csv_with_header(spark, sf001, tmp_path):
 
 def test_count_records_and_preview(spark):
     from weir.operators.occupancy import count_records
-    from weir.sources.json_archive import preview
+    from weir.sinks.files import preview
 
     df = spark.range(25).withColumnRenamed("id", "k")
     assert count_records(df).first().records == 25

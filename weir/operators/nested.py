@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weir.sinks.files import preview
 from weir.tables import load_table
 
 # Path from an event row to the muon candidate struct: collection struct, array,
@@ -78,7 +79,7 @@ def muon_select(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
     """
     muons = select_nested(load_table(spark, root, "muon_events"))
     if show:
-        muons.show(10, truncate=False)
+        preview(muons, n=10, truncate=False)
     return muons
 
 
