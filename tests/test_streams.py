@@ -5,12 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, rows_of
+from tests.oracle import rows_of
 from weir.functions.words import encode_word
 from weir.operators import occupancy as occ
 from weir.sinks.topics import publish
 from weir.sources.records import read_records
-from weir.sources.topics import TOPIC_SCHEMA, Topic, read_topic
+from weir.sources.topics import Topic, read_topic
 from weir.streaming import jobs
 from weir.streaming.feeds import drain, latest_snapshot, occupancy_feed, transfer_feed
 from weir.streaming.replay import build_schedule, publish_paced, throughput
