@@ -9,10 +9,25 @@ from weir.functions.transfers import parse_transfers
 from weir.tables import load_table
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they arrive in fewer splits than cores.
+
+    Parsing is CPU-bound; a small table stored in one row group would otherwise
+    be parsed by one task.  Large inputs already have many splits and are left
+    as they are, so no shuffle is added where it would cost.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def transfer_messages(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """The stored transfer messages (selected columns), spread for parsing."""
+    return spread_for_parsing(load_table(spark, root, "transfer_messages").select(*cols))
+
+
 def transfer_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every stored message parsed into typed columns, invalid ones flagged."""
-    messages = load_table(spark, root, "transfer_messages").select("partition", "offset", "value")
-    return parse_transfers(messages, "value", on_invalid="flag")
+    return parse_transfers(transfer_messages(spark, root, "partition", "offset", "value"), "value", on_invalid="flag")
 
 
 # DuckDB statement of the parsed fields: keys are matched in their snake_case or
@@ -69,7 +84,7 @@ def link_volume(parsed: DataFrame) -> DataFrame:
 
 def transfer_link_volume(spark: SparkSession, root: str) -> DataFrame:
     """Link volume over all valid stored messages; redeliveries count each time."""
-    messages = load_table(spark, root, "transfer_messages").select("value")
+    messages = transfer_messages(spark, root, "value")
     return link_volume(parse_transfers(messages, "value", on_invalid="drop", keep=()))
 
 
@@ -82,7 +97,7 @@ def transfer_failure_rate(spark: SparkSession, root: str) -> DataFrame:
     The hour is the start of the completion hour in epoch milliseconds (null when
     the message has no integer completion time); valid messages only.
     """
-    messages = load_table(spark, root, "transfer_messages").select("value")
+    messages = transfer_messages(spark, root, "value")
     parsed = parse_transfers(
         messages, "value", on_invalid="drop", keep=(), extra={"completed_ms": ("trTimestampComplete", "integer")}
     )
@@ -117,7 +132,7 @@ def transfer_delivery_lag(spark: SparkSession, root: str, late_after_s: int = 36
     arrived more than ``late_after_s`` seconds after completion, and the mean and
     largest delay in seconds (message timestamp minus completion time).
     """
-    messages = load_table(spark, root, "transfer_messages").select("timestamp", "value")
+    messages = transfer_messages(spark, root, "timestamp", "value")
     parsed = parse_transfers(
         messages,
         "value",
