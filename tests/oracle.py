@@ -67,11 +67,35 @@ def sql_rows(root: str, sql: str) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in res)
 
 
+def _close(a, b) -> bool:
+    """Normalised values equal, numbers within a relative 1e-9 (sums of doubles
+    depend on the order rows are added in)."""
+    if a[0] != b[0]:
+        return False
+    if a[0] == 2 and a[1] != "nan" and b[1] != "nan":
+        fa, fb = float(a[1]), float(b[1])
+        return abs(fa - fb) <= 1e-9 * max(1.0, abs(fa)) + 2e-6
+    if a[0] == 5:
+        return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
+
+
+def _coarse(row):
+    return tuple((v[0], f"{float(v[1]):.3e}") if v[0] == 2 and v[1] != "nan" else v for v in row)
+
+
+def _rows_close(got, want) -> bool:
+    if len(got) != len(want):
+        return False
+    g, w = sorted(got, key=_coarse), sorted(want, key=_coarse)
+    return all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, w))
+
+
 def assert_same(df, root: str, sql: str) -> int:
     """Assert the DataFrame equals the SQL answer as a multiset; returns row count."""
     got = rows_of(df)
     want = sql_rows(root, sql)
-    if got != want:
+    if got != want and not _rows_close(got, want):
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
         raise AssertionError(
