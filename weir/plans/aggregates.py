@@ -62,7 +62,7 @@ def quantity_bucket_cross_join(spark: SparkSession, root: str, buckets: int = 6,
 
 
 QUANTITY_BAND_PRICE_STATS_SQL = "SELECT " + ", ".join(
-    f"round(avg(ss_list_price) FILTER (WHERE ss_quantity BETWEEN {5 * b - 4} AND {5 * b}), 6) AS b{b}_avg, "
+    f"round(avg(ss_list_price) FILTER (WHERE ss_quantity BETWEEN {5 * b - 4} AND {5 * b}), 6)::DECIMAL(11,6) AS b{b}_avg, "
     f"count(ss_list_price) FILTER (WHERE ss_quantity BETWEEN {5 * b - 4} AND {5 * b}) AS b{b}_cnt, "
     f"count(DISTINCT ss_list_price) FILTER (WHERE ss_quantity BETWEEN {5 * b - 4} AND {5 * b}) AS b{b}_distinct"
     for b in range(1, 7)
@@ -121,7 +121,7 @@ def weekday_sales_pivot(spark: SparkSession, root: str, year: int = 2000) -> Dat
 
 WEEKDAY_STORE_REVENUE_SQL = (
     "SELECT ss_store_sk, "
-    + ", ".join(f"sum(ss_net_paid) FILTER (WHERE d_day_name = '{n}') AS {s}_sales" for n, s in WEEKDAYS)
+    + ", ".join(f"(sum(ss_net_paid) FILTER (WHERE d_day_name = '{n}'))::DECIMAL(17,2) AS {s}_sales" for n, s in WEEKDAYS)
     + " FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk WHERE d_year = 2000 GROUP BY ss_store_sk"
 )
 
@@ -172,7 +172,7 @@ def category_profit_rollup(spark: SparkSession, root: str, year: int = 2001) ->
 
 CATEGORY_CLASS_PROFIT_ROLLUP_SQL = """
 SELECT i_category, i_class, (grouping(i_category) + grouping(i_class))::INTEGER AS lochierarchy,
-       sum(ss_net_profit) AS total_profit, sum(ss_net_paid) AS total_paid
+       sum(ss_net_profit)::DECIMAL(17,2) AS total_profit, sum(ss_net_paid)::DECIMAL(17,2) AS total_paid
 FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk JOIN ds_item ON ss_item_sk = i_item_sk
 WHERE d_year = 2001 GROUP BY ROLLUP (i_category, i_class)
 """
@@ -203,7 +203,7 @@ WITH u AS (
   UNION ALL SELECT 'catalog', cs_item_sk, cs_sold_date_sk, cs_net_paid, cs_net_profit FROM ds_catalog_sales
   UNION ALL SELECT 'web', ws_item_sk, ws_sold_date_sk, ws_net_paid, ws_net_profit FROM ds_web_sales)
 SELECT channel, i_category, (grouping(channel) + grouping(i_category))::INTEGER AS lochierarchy,
-       sum(p) AS net_paid, sum(f) AS net_profit
+       sum(p)::DECIMAL(17,2) AS net_paid, sum(f)::DECIMAL(17,2) AS net_profit
 FROM u JOIN ds_date_dim ON d = d_date_sk JOIN ds_item ON i = i_item_sk
 WHERE d_year = 2003 GROUP BY ROLLUP (channel, i_category)
 """
@@ -225,7 +225,7 @@ def top_items_per_category(spark: SparkSession, root: str, year: int = 2002, top
 
 TOP_ITEMS_PER_CATEGORY_SQL = """
 WITH r AS (
-  SELECT i_category, i_item_sk, sum(ss_net_paid) AS revenue
+  SELECT i_category, i_item_sk, sum(ss_net_paid)::DECIMAL(17,2) AS revenue
   FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk JOIN ds_item ON ss_item_sk = i_item_sk
   WHERE d_year = 2002 AND i_category IS NOT NULL GROUP BY i_category, i_item_sk)
 SELECT * FROM (
@@ -258,7 +258,7 @@ def item_revenue_share(
 
 ITEM_SHARE_OF_CLASS_REVENUE_SQL = """
 WITH r AS (
-  SELECT i_item_sk, i_category, i_class, sum(ss_net_paid) AS itemrevenue
+  SELECT i_item_sk, i_category, i_class, sum(ss_net_paid)::DECIMAL(17,2) AS itemrevenue
   FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk JOIN ds_item ON ss_item_sk = i_item_sk
   WHERE d_date BETWEEN DATE '1999-02-22' AND DATE '1999-03-24' AND i_category IN ('Sports', 'Books', 'Home')
   GROUP BY i_item_sk, i_category, i_class)
@@ -291,7 +291,7 @@ def brand_month_deviation(spark: SparkSession, root: str, year: int = 2000, thre
 
 BRAND_MONTH_DEVIATION_SQL = """
 WITH m AS (
-  SELECT i_category, i_class, i_brand, d_moy, sum(ss_net_paid) AS sum_sales
+  SELECT i_category, i_class, i_brand, d_moy, sum(ss_net_paid)::DECIMAL(17,2) AS sum_sales
   FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk JOIN ds_item ON ss_item_sk = i_item_sk
   WHERE d_year = 2000 AND i_category IS NOT NULL AND i_class IS NOT NULL AND i_brand IS NOT NULL
   GROUP BY i_category, i_class, i_brand, d_moy),
@@ -311,11 +311,11 @@ def running_item_sales(spark: SparkSession, root: str, year: int = 2001) -> Data
 
 RUNNING_ITEM_REVENUE_SQL = """
 WITH d AS (
-  SELECT ss_item_sk AS i_item_sk, d_date, sum(ss_net_paid) AS daily
+  SELECT ss_item_sk AS i_item_sk, d_date, sum(ss_net_paid)::DECIMAL(17,2) AS daily
   FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk WHERE d_year = 2001
   GROUP BY ss_item_sk, d_date)
 SELECT i_item_sk, d_date, daily,
-       sum(daily) OVER (PARTITION BY i_item_sk ORDER BY d_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+       (sum(daily) OVER (PARTITION BY i_item_sk ORDER BY d_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(17,2) AS cumulative
 FROM d
 """
 
@@ -335,7 +335,7 @@ def monthly_brand_neighbours(spark: SparkSession, root: str, years: tuple[int, i
 
 MONTHLY_BRAND_NEIGHBOURS_SQL = """
 WITH m AS (
-  SELECT i_category, i_brand, d_year, d_moy, sum(ss_net_paid) AS sum_sales
+  SELECT i_category, i_brand, d_year, d_moy, sum(ss_net_paid)::DECIMAL(17,2) AS sum_sales
   FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk JOIN ds_item ON ss_item_sk = i_item_sk
   WHERE d_year BETWEEN 2000 AND 2001 AND i_category IS NOT NULL AND i_brand IS NOT NULL
   GROUP BY i_category, i_brand, d_year, d_moy)
@@ -356,7 +356,7 @@ def top_customers(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
 
 
 TOP_STORE_CUSTOMERS_SQL = """
-SELECT ss_customer_sk AS customer_sk, sum(ss_net_paid) AS total FROM ds_store_sales
+SELECT ss_customer_sk AS customer_sk, sum(ss_net_paid)::DECIMAL(17,2) AS total FROM ds_store_sales
 WHERE ss_customer_sk IS NOT NULL GROUP BY ss_customer_sk
 ORDER BY total DESC NULLS LAST, customer_sk LIMIT 100
 """

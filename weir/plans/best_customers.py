@@ -158,13 +158,13 @@ ws AS (
 """
 
 BEST_CUSTOMER_MONTH_TOTAL_SQL = _BEST_CUSTOMER_CTES + """
-SELECT sum(sales) AS total FROM (SELECT sales FROM cs UNION ALL SELECT sales FROM ws)
+SELECT sum(sales)::DECIMAL(28,2) AS total FROM (SELECT sales FROM cs UNION ALL SELECT sales FROM ws)
 """
 
 BEST_CUSTOMER_BREAKDOWN_SQL = _BEST_CUSTOMER_CTES + """
 SELECT c_last_name, c_first_name, sales FROM (
-  SELECT customer_sk, sum(sales) AS sales FROM cs GROUP BY customer_sk
-  UNION ALL SELECT customer_sk, sum(sales) FROM ws GROUP BY customer_sk) t
+  SELECT customer_sk, sum(sales)::DECIMAL(28,2) AS sales FROM cs GROUP BY customer_sk
+  UNION ALL SELECT customer_sk, sum(sales)::DECIMAL(28,2) FROM ws GROUP BY customer_sk) t
 JOIN ds_customer ON customer_sk = c_customer_sk
 ORDER BY c_last_name NULLS FIRST, c_first_name NULLS FIRST, sales NULLS FIRST LIMIT 100
 """

@@ -38,7 +38,7 @@ def compound_filter_sales(spark: SparkSession, root: str, year: int = 2001) -> D
 
 
 STORE_SALES_IN_BANDS_SQL = """
-SELECT count(*) AS lines, sum(ss_quantity) AS quantity, sum(ss_net_paid) AS net_paid
+SELECT count(*) AS lines, sum(ss_quantity)::BIGINT AS quantity, sum(ss_net_paid)::DECIMAL(17,2) AS net_paid
 FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk
 WHERE d_year = 2001 AND (
   (ss_sales_price BETWEEN 10.00 AND 50.00 AND ss_quantity BETWEEN 1 AND 20)
@@ -61,7 +61,7 @@ def brand_revenue_star_join(spark: SparkSession, root: str, month: int = 11, cat
 
 
 NOVEMBER_MUSIC_BRAND_REVENUE_SQL = """
-SELECT d_year, i_brand_id, i_brand, sum(ss_net_paid) AS revenue
+SELECT d_year, i_brand_id, i_brand, sum(ss_net_paid)::DECIMAL(17,2) AS revenue
 FROM ds_store_sales
 JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk
 JOIN ds_item ON ss_item_sk = i_item_sk
@@ -145,7 +145,7 @@ ELECTRONICS_WEB_SALES_SQL = """
 WITH w AS (
   SELECT ws_item_sk, count(*) AS n, sum(ws_net_paid) AS paid FROM ds_web_sales
   JOIN ds_date_dim ON ws_sold_date_sk = d_date_sk WHERE d_year = 2002 GROUP BY ws_item_sk)
-SELECT i_item_sk, coalesce(n, 0) AS web_lines, coalesce(paid, 0.00) AS web_net_paid
+SELECT i_item_sk, coalesce(n, 0) AS web_lines, coalesce(paid, 0.00)::DECIMAL(17,2) AS web_net_paid
 FROM ds_item LEFT JOIN w ON ws_item_sk = i_item_sk WHERE i_category = 'Electronics'
 """
 
@@ -274,7 +274,7 @@ WITH y AS (
   SELECT ss_customer_sk AS customer_sk, d_year, sum(ss_net_paid) AS total
   FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk
   WHERE ss_customer_sk IS NOT NULL GROUP BY ss_customer_sk, d_year)
-SELECT a.customer_sk, a.total AS total_2000, b.total AS total_2001
+SELECT a.customer_sk, a.total::DECIMAL(17,2) AS total_2000, b.total::DECIMAL(17,2) AS total_2001
 FROM y a JOIN y b ON a.customer_sk = b.customer_sk AND a.d_year = 2000 AND b.d_year = 2001
 WHERE a.total > 0.00 AND b.total > a.total
 """
@@ -365,6 +365,6 @@ WITH multi AS (SELECT cs_order_number FROM ds_catalog_sales GROUP BY cs_order_nu
 sel AS (SELECT c.* FROM ds_catalog_sales c JOIN ds_date_dim ON cs_ship_date_sk = d_date_sk
         WHERE d_date BETWEEN DATE '2002-02-01' AND DATE '2002-04-02'
           AND cs_order_number IN (SELECT cs_order_number FROM multi))
-SELECT count(DISTINCT cs_order_number) AS order_count, sum(cs_ext_ship_cost) AS ship_cost,
-       sum(cs_net_profit) AS net_profit FROM sel
+SELECT count(DISTINCT cs_order_number) AS order_count, sum(cs_ext_ship_cost)::DECIMAL(17,2) AS ship_cost,
+       sum(cs_net_profit)::DECIMAL(17,2) AS net_profit FROM sel
 """

@@ -53,8 +53,8 @@ def sales_around_date(spark: SparkSession, root: str, reference: str = "2000-03-
 
 SALES_AROUND_REFERENCE_DATE_SQL = """
 SELECT ss_item_sk AS i_item_sk,
-       coalesce(sum(ss_net_paid) FILTER (WHERE d_date < DATE '2000-03-11'), 0.00) AS sales_before,
-       coalesce(sum(ss_net_paid) FILTER (WHERE d_date >= DATE '2000-03-11'), 0.00) AS sales_after
+       coalesce(sum(ss_net_paid) FILTER (WHERE d_date < DATE '2000-03-11'), 0.00)::DECIMAL(17,2) AS sales_before,
+       coalesce(sum(ss_net_paid) FILTER (WHERE d_date >= DATE '2000-03-11'), 0.00)::DECIMAL(17,2) AS sales_after
 FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk
 WHERE d_date BETWEEN DATE '2000-02-10' AND DATE '2000-04-10'
 GROUP BY ss_item_sk
@@ -81,9 +81,9 @@ def category_margin(spark: SparkSession, root: str, year: int = 2002) -> DataFra
 
 
 CATEGORY_PROFIT_MARGIN_SQL = """
-SELECT i_category, sum(ss_net_paid) AS total_paid, sum(ss_net_profit) AS total_profit,
+SELECT i_category, sum(ss_net_paid)::DECIMAL(17,2) AS total_paid, sum(ss_net_profit)::DECIMAL(17,2) AS total_profit,
        CASE WHEN sum(ss_net_paid) <> 0
-            THEN round(sum(ss_net_profit)::DECIMAL(38,10) / sum(ss_net_paid), 4) END AS margin
+            THEN round(sum(ss_net_profit)::DECIMAL(38,10) / sum(ss_net_paid), 4)::DECIMAL(38,4) END AS margin
 FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk
 JOIN ds_item ON ss_item_sk = i_item_sk
 WHERE d_year = 2002 GROUP BY i_category

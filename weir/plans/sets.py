@@ -36,7 +36,7 @@ WITH u AS (
   SELECT ss_item_sk AS i, ss_quantity AS q, ss_net_paid AS p, ss_sold_date_sk AS d FROM ds_store_sales
   UNION ALL SELECT cs_item_sk, cs_quantity, cs_net_paid, cs_sold_date_sk FROM ds_catalog_sales
   UNION ALL SELECT ws_item_sk, ws_quantity, ws_net_paid, ws_sold_date_sk FROM ds_web_sales)
-SELECT i AS i_item_sk, count(*) AS lines, sum(q)::BIGINT AS quantity, sum(p) AS net_paid
+SELECT i AS i_item_sk, count(*) AS lines, sum(q)::BIGINT AS quantity, sum(p)::DECIMAL(17,2) AS net_paid
 FROM u JOIN ds_date_dim ON d = d_date_sk WHERE d_year = 2003 GROUP BY i
 """
 
