@@ -55,7 +55,12 @@ def stream_batch_preview(spark: SparkSession, root: str, n: int = 10) -> DataFra
 
     Readout words are shown decoded; transfer messages as their raw text.
     """
-    readout = read_topic(spark, table_topic(root, "readout_words", READOUT_TOPIC), columns=("partition", "offset", "value"))
+    readout = read_topic(
+        spark,
+        table_topic(root, "readout_words", READOUT_TOPIC),
+        columns=("partition", "offset", "value"),
+        max_files_per_trigger=MAX_FILES_PER_TRIGGER,
+    )
     decoded = decode_words(readout.withColumnRenamed("value", "event"), "event", keep=("partition", "offset"))
     readout_lines = decoded.select(
         F.lit(READOUT_TOPIC).alias("topic"),
@@ -67,7 +72,11 @@ def stream_batch_preview(spark: SparkSession, root: str, n: int = 10) -> DataFra
         ).alias("line"),
     )
     transfers = read_topic(
-        spark, table_topic(root, "transfer_messages", TRANSFER_TOPIC), text=True, columns=("partition", "offset", "value")
+        spark,
+        table_topic(root, "transfer_messages", TRANSFER_TOPIC),
+        text=True,
+        columns=("partition", "offset", "value"),
+        max_files_per_trigger=MAX_FILES_PER_TRIGGER,
     )
     transfer_lines = transfers.select(F.lit(TRANSFER_TOPIC).alias("topic"), "partition", "offset", F.col("value").alias("line"))
     previews = []
