@@ -1,8 +1,11 @@
 """Retail queries built on set operations over the three sales channels.
 
-Each channel is reduced to its distinct keys before the set operation; Spark plans
-INTERSECT and EXCEPT as null-safe semi and anti joins followed by a distinct, so
-nulls compare equal to nulls as set semantics require.
+Each channel is reduced to its distinct keys first.  Intersections and
+differences of the channels' sets are then computed in one grouping: the tagged
+rows of all channels are grouped by the key and the channels present are kept as
+a bit mask (all bits: in every channel; only the store bit: store only).  Grouping
+treats nulls as equal, as set semantics require, and replaces the chain of
+null-safe semi or anti joins and distincts that INTERSECT and EXCEPT plan into.
 """
 
 from __future__ import annotations
@@ -16,6 +19,16 @@ from weir.plans.common import channel_rows, days, sold_in
 from weir.tables import Warehouse
 
 
+def in_channels(sets: list[DataFrame], keys: list[str], want: int) -> DataFrame:
+    """Distinct keys whose set of containing inputs, as a bit mask (input i sets
+    bit i), equals ``want``: all bits for an intersection, one bit for the keys
+    found only in that input."""
+    tagged = reduce(
+        DataFrame.unionByName, [df.select(*keys, F.lit(1 << i).alias("_bit")) for i, df in enumerate(sets)]
+    )
+    return tagged.groupBy(*keys).agg(F.bit_or("_bit").alias("_mask")).where(F.col("_mask") == want).select(*keys)
+
+
 def item_sales_all_channels(spark: SparkSession, root: str, year: int = 2003) -> DataFrame:
     """Lines, quantity and amount paid per item over all three channels stacked."""
     wh = Warehouse(spark, root)
@@ -72,7 +85,9 @@ def cross_channel_item_classes(spark: SparkSession, root: str, first_year: int =
             "i_brand_id", "i_class_id", "i_category_id"
         )
 
-    return triples("store").intersect(triples("catalog")).intersect(triples("web"))
+    return in_channels(
+        [triples(ch) for ch in ("store", "catalog", "web")], ["i_brand_id", "i_class_id", "i_category_id"], want=0b111
+    )
 
 
 ITEM_CLASSES_IN_ALL_CHANNELS_SQL = """
@@ -99,7 +114,9 @@ def store_only_name_dates(spark: SparkSession, root: str, year: int = 2000) -> D
             "c_last_name", "c_first_name", "d_date"
         )
 
-    return triples("store").subtract(triples("catalog")).subtract(triples("web"))
+    return in_channels(
+        [triples(ch) for ch in ("store", "catalog", "web")], ["c_last_name", "c_first_name", "d_date"], want=0b001
+    )
 
 
 STORE_ONLY_NAME_DATES_SQL = """
