@@ -116,3 +116,22 @@ def test_big_endian_words(spark):
     assert (row.FPGA, row.TDC_CHANNEL, row.ORBIT_CNT) == (9, 300, -5)
     with pytest.raises(ValueError):
         decode_words(df, byte_order="middle")
+
+
+def test_decode_matches_python_model_on_random_bytes(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [None] + [bytes(rnd.getrandbits(8) for _ in range(rnd.randint(0, 16))) for _ in range(800)]
+
+    def model(v):
+        if v is None or len(v) < 8:
+            return (0, 0, 0, 0, 0, 0)
+        w = int.from_bytes(v[:8], "little")
+        orbit = (w >> 17) & 0xFFFFFFFF
+        return ((w >> 62) & 3, (w >> 58) & 15, (w >> 49) & 511, orbit - (1 << 32) if orbit >> 31 else orbit,
+                (w >> 5) & 4095, w & 31)
+
+    df = spark.createDataFrame(list(enumerate(values)), "i int, event binary")
+    got = {r[0]: tuple(r[1:]) for r in decode_words(df, keep=("i",)).collect()}
+    assert all(got[i] == model(v) for i, v in enumerate(values))
