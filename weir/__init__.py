@@ -13,6 +13,7 @@ sinks      writers: Parquet tables, CSV reports, JSON result logs, topics
 operators  grouped and nested operators (occupancy, stage metrics, statistics)
 plans      whole queries over the retail star schema and the benchmark workload
 streaming  Structured Streaming jobs (live occupancy, transfer feed, replay)
+jobs       the jobs over a table root by name; ``python -m weir`` runs them
 """
 
 from weir.session import local_session, scratch_dir
