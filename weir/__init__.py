@@ -7,10 +7,11 @@ tables and on streaming DataFrames; the caller owns the session and all paths.
 Subpackages
 -----------
 functions  column-level transformations (word decoding, JSON normalisation, text)
-sources    readers: JSON archives, binary record files, topics, nested event trees,
+sources    readers: JSON archives, binary record files, Spark event logs, topics,
            catalog registration
 sinks      writers: Parquet tables, CSV reports, JSON result logs, topics
-operators  grouped and nested operators (occupancy, stage metrics, statistics)
+operators  grouped and nested operators (occupancy, delivery checks, stage metrics,
+           statistics, transfer volumes, nested event projections)
 plans      whole queries over the retail star schema and the benchmark workload
 streaming  Structured Streaming jobs (live occupancy, transfer feed, replay)
 jobs       the jobs over a table root by name; ``python -m weir`` runs them
