@@ -35,9 +35,8 @@ class BestCustomerParams:
     month: int = 2
 
 
-def frequent_item_dates(spark: SparkSession, root: str, min_count: int = 4, years: tuple[int, int] = (2000, 2003)) -> DataFrame:
-    """(item, date) pairs with more than min_count store sales, repeats counted."""
-    wh = Warehouse(spark, root)
+def _frequent_pairs(wh: Warehouse, min_count: int, years: tuple[int, int]) -> DataFrame:
+    """(item, date, count) with more than ``min_count`` store sales, repeats included."""
     rows = sold_in(
         wh.store_sales.select("ss_item_sk", "ss_sold_date_sk"),
         "ss_sold_date_sk",
@@ -50,6 +49,11 @@ def frequent_item_dates(spark: SparkSession, root: str, min_count: int = 4, year
     )
 
 
+def frequent_item_dates(spark: SparkSession, root: str, min_count: int = 4, years: tuple[int, int] = (2000, 2003)) -> DataFrame:
+    """(item, date) pairs with more than min_count store sales, repeats counted."""
+    return _frequent_pairs(Warehouse(spark, root), min_count, years)
+
+
 FREQUENT_ITEM_DATES_SQL = """
 SELECT ss_item_sk AS i_item_sk, d_date, count(*) AS cnt
 FROM ds_store_sales JOIN ds_date_dim ON ss_sold_date_sk = d_date_sk
@@ -58,13 +62,8 @@ WHERE d_year BETWEEN 2000 AND 2003 GROUP BY ss_item_sk, d_date HAVING count(*) >
 
 
 def _frequent_items(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
-    rows = sold_in(
-        wh.store_sales.select("ss_item_sk", "ss_sold_date_sk"),
-        "ss_sold_date_sk",
-        days(wh.date_dim, F.col("d_year").between(p.first_year, p.last_year), "d_date"),
-    )
-    pairs = rows.groupBy("ss_item_sk", "d_date").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > p.min_count)
-    return pairs.select(F.col("ss_item_sk").alias("item_sk")).distinct()
+    pairs = _frequent_pairs(wh, p.min_count, (p.first_year, p.last_year))
+    return pairs.select(F.col("i_item_sk").alias("item_sk")).distinct()
 
 
 def _best_customers(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
