@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates
+from weir.llm import near_duplicates, repeated_lines
 from weir.tables import load_table
 
 
@@ -13,3 +13,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share 85 in 100 of their three-word shingles, as components."""
     like = near_duplicates.Likeness(words=3, percent=85, bands=8)
     return near_duplicates.near_duplicate_components(load_table(spark, root, "documents"), like)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines before and after shared lines are dropped, and a digest of the text that stays."""
+    cut = repeated_lines.drop_repeated_lines(load_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
