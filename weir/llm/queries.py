@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, repeated_lines
+from weir.llm import near_duplicates, quality_classifier, quality_rules, repeated_lines
 from weir.tables import load_table
 
 
@@ -19,3 +19,13 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Lines before and after shared lines are dropped, and a digest of the text that stays."""
     cut = repeated_lines.drop_repeated_lines(load_table(spark, root, "documents"))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's statistics and whether it keeps within its group's ordinary range."""
+    return quality_rules.judge_quality(load_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's learned quality."""
+    return quality_classifier.score_quality(load_table(spark, root, "documents"), load_table(spark, root, "labels"))

@@ -97,3 +97,14 @@ def shingles(words: WordHashes, size: int) -> WordHashes:
     runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     length = np.minimum(left[chosen], size).astype(np.uint64)
     return WordHashes(mix(sums[chosen] + length), np.concatenate([[0], np.cumsum(runs)]))
+
+
+def windows(words: WordHashes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``size`` words of one text starts, and the run's hash."""
+    h = words.hashes
+    room = 1 << max(len(h), 1).bit_length()
+    sums = np.zeros(len(h) + 1, np.uint64)
+    np.cumsum(h * _powers(room)[: len(h)], out=sums[1:])
+    ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    starts = np.flatnonzero(np.arange(len(h)) + size <= ends)
+    return starts, mix((sums[starts + size] - sums[starts]) * _powers(room, _STEP_BACK)[starts])
