@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, quality_classifier, quality_rules, repeated_lines
+from weir.llm import near_duplicates, quality_classifier, quality_rules, repeated_lines, source_mixing
 from weir.tables import load_table
 
 
@@ -29,3 +29,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's learned quality."""
     return quality_classifier.score_quality(load_table(spark, root, "documents"), load_table(spark, root, "labels"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words the training mix takes of every document, by source weights 5, 2 and 1."""
+    mixed = source_mixing.mix_sources(load_table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
