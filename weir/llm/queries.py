@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, quality_classifier, quality_rules, repeated_lines, source_mixing
+from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, source_mixing
 from weir.tables import load_table
 
 
@@ -35,3 +35,9 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes of every document, by source weights 5, 2 and 1."""
     mixed = source_mixing.mix_sources(load_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 1,024, with a checksum of the ids."""
+    packed = packing.pack_documents(load_table(spark, root, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
