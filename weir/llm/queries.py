@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, source_mixing
+from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, source_mixing, vector_search
 from weir.tables import load_table
 
 
@@ -41,3 +41,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 1,024, with a checksum of the ids."""
     packed = packing.pack_documents(load_table(spark, root, "documents"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings with the largest inner products for every hundredth one."""
+    return vector_search.nearest_vectors(load_table(spark, root, "embeddings"))
