@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, source_mixing, vector_search
+from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, source_mixing, toxicity, vector_search
 from weir.tables import load_table
 
 
@@ -46,3 +46,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten embeddings with the largest inner products for every hundredth one."""
     return vector_search.nearest_vectors(load_table(spark, root, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's learned toxicity."""
+    scored = toxicity.score_toxicity(load_table(spark, root, "documents"), load_table(spark, root, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
