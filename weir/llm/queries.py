@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, source_mixing, toxicity, vector_search
+from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, source_mixing, toxicity, vector_search
 from weir.tables import load_table
 
 
@@ -52,3 +52,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's learned toxicity."""
     scored = toxicity.score_toxicity(load_table(spark, root, "documents"), load_table(spark, root, "labels"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words before and after repeated passages are dropped, and a digest of the text that stays."""
+    cut = repeated_passages.drop_repeated_passages(load_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
