@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, source_mixing, toxicity, vector_search
+from weir.llm import near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_lines, repeated_passages, source_mixing, toxicity, vector_search
 from weir.tables import load_table
 
 
@@ -58,3 +58,9 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Words before and after repeated passages are dropped, and a digest of the text that stays."""
     cut = repeated_passages.drop_repeated_passages(load_table(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def main_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_page_text(load_table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
