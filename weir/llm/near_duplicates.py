@@ -7,7 +7,7 @@ in a table are then compared on their full shingle sets, so no link is a guess.
 
 What keeps it even when copies abound: texts with equal shingle sets are reduced to
 one before banding, tables with the same members are compared once, and a crowded
-table is compared in pairs of small blocks, each an independent group of bounded size.
+table is compared in pairs of blocks, each an independent group of bounded size.
 Links leave a block as a spanning forest, so their number never exceeds its texts.
 """
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from weir.llm.components import checkpointed, connected_components
 from weir.llm.words import hash_words, mix, shingles, slices
@@ -39,7 +40,7 @@ class Likeness:
     percent: int = 80
     bands: int = 10
     hashes: int = 3
-    block: int = 256
+    block: int = 1000
 
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -146,6 +147,26 @@ def _links_of_block(texts: list[tuple[int, np.ndarray]], percent: int) -> list[t
     return links
 
 
+def _perhaps_among(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """All documents that ``places`` names, and few others.
+
+    A bitmap of fixed size, 8 MB, marks the hashes of the doc_ids named.  It spares most
+    other texts the way to the join.
+    """
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)), F.shiftrightunsigned(F.xxhash64("doc_id"), 58)
+    marks = places.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int")).alias("mark"))
+    found = marks.groupBy("word").agg(F.bit_or("mark").alias("marks")).toArrow()
+    bitmap = np.zeros(1 << 20, np.int64)
+    bitmap[found.column("word").to_numpy()] = found.column("marks").to_numpy()
+    sent = documents.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf(BooleanType())
+    def marked(words: pa.Array, bits: pa.Array) -> pa.Array:
+        return pa.array((sent.value[words.to_numpy()] >> bits.to_numpy() & 1).astype(bool))
+
+    return documents.where(marked(word, bit))
+
+
 def _compare(places: DataFrame, documents: DataFrame, like: Likeness) -> DataFrame:
     """Links between the texts placed in the same (key, block)."""
 
@@ -167,7 +188,7 @@ def _compare(places: DataFrame, documents: DataFrame, like: Likeness) -> DataFra
         if len(held) > 1 and (links := _links_of_block(held, like.percent)):
             yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = _perhaps_among(documents.select(F.col("doc_id").cast("long"), "text"), places)
     return (
         places.join(texts, "doc_id")
         .select("key", "block", "doc_id", "text")
