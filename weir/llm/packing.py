@@ -9,12 +9,14 @@ groups of bounded size, dealt by hash; a group wastes at most a sequence or so.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,31 +43,15 @@ GROUP_DOCUMENTS = 5_000
 """Documents packed together, on average."""
 
 
-class WordTokens(dict):
-    """Token bytes of words, each encoded once.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+"""Where a byte-level vocabulary of this kind lets tokens begin."""
 
-    Byte-level encoders never join a word to the one before a space, so a text's tokens are
-    those of its words, each with the space before it.  Ids are unsigned 32-bit, little-endian.
-    """
-
-    def __init__(self, path: str, most: int = 400_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.encoder, self.most = Tokenizer.from_file(path), most
-        self.encoder.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = found = np.array(self.encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
 
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if "  " in text or not first:
-            return np.array(self.encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return self[first] + b"".join([self[" " + word] for word in rest])
+def load_encoder(ranks: str) -> tiktoken.Encoding:
+    """The encoder of a file with one base64 token and its id a line; strings of special tokens are ordinary text."""
+    with open(ranks, "rb") as lines:
+        ids = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+    return tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -> DataFrame:
@@ -75,11 +61,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordTokens(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = words.encode(text or "") + end
+                ids = encoder.encode_to_numpy(text or "").astype("<u4").tobytes() + end
                 count = len(ids) // 4
                 starts = [0, *range(count % most or most, count, most)]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], count]))]
@@ -118,13 +104,14 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, capacity: Capacity = Capacity()) -> DataFrame:
     """(doc_id, piece, start, length, tokens, sequence_id, offset), one row per piece.
 
-    ``tokenizer`` is the path of a byte-level tokenizer's JSON file that every executor
-    has, by default byte_bpe_50k.json in the folder TOKENIZER_DIR.  Only documents longer
+    ``tokenizer`` is the path of a byte-level vocabulary's rank file that every executor has,
+    by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.  Tokens are unsigned 32-bit
+    ids, little-endian.  Only documents longer
     than a sequence are cut.  Null and empty texts are their end id alone.  Every row is packed
     by itself, so rows that repeat a doc_id repeat its pieces.  A piece whose attention cost
     alone exceeds the capacity gets a sequence of its own.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     groups = max(1, -(-documents.count() // GROUP_DOCUMENTS))
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
