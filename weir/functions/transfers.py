@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weir.session import setting
+
 _ON_INVALID = ("fail", "drop", "flag")
 
 
@@ -64,8 +66,14 @@ def snake_name(name: str) -> str:
     return re.sub(r"([A-Z])", lambda m: "_" + m.group(1).lower(), name)
 
 
-# A key can camelise to a name without being its camelCase or single-underscore
-# snake_case spelling only if it has a run of underscores, an underscore before a
+def spellings(name: str) -> list[str]:
+    """Every mix of snake_case and camelCase joints, snake_case first: ``a_b_c``, ``a_bC``, ``aB_c``, ``aBC``."""
+    first, *rest = re.split(r"(?=[A-Z])", name)
+    joints = itertools.product(*[(f"_{part.lower()}", part) for part in rest])
+    return ["".join((first, *parts)) for parts in joints]
+
+
+# A key can camelise to a name without being one of the spellings above only if it has a run of underscores, an underscore before a
 # capital, or a trailing underscore; text without these needs no key listing.
 UNUSUAL_KEYS = r'__|_[A-Z]|_"'
 
@@ -73,7 +81,7 @@ UNUSUAL_KEYS = r'__|_[A-Z]|_"'
 class PathReader:
     """Reads values at paths of camelCase member names from one parsed document.
 
-    The snake_case and camelCase spellings are tried as direct variant paths.
+    Every mix of snake_case and camelCase joints is tried as direct variant paths.
     Only when none is present, and ``unusual`` (when given) is true, are the keys
     of each object on the way normalised; ``coalesce`` and ``when`` stop early,
     so that costly lookup runs only for unusual spellings.  The normalised
@@ -92,8 +100,8 @@ class PathReader:
 
     def value(self, *names: str) -> Column:
         # snake_case first: the usual spelling, so coalesce mostly stops there.
-        spellings = itertools.product(*[dict.fromkeys((snake_name(n), n)) for n in names])
-        direct = [F.try_variant_get(self.doc, "$." + ".".join(parts), "variant") for parts in spellings]
+        paths = itertools.product(*map(spellings, names))
+        direct = [F.try_variant_get(self.doc, "$." + ".".join(parts), "variant") for parts in paths]
         general = lookup(self._members_at(tuple(names[:-1])), names[-1])
         if self.unusual is not None:
             general = F.when(self.unusual, general)
@@ -137,7 +145,8 @@ def parse_transfers(
     # The document is parsed once in its own projection; every field is then
     # read from the parsed variant.
     text = F.col(column).cast("string")
-    docs = df.select(*keep, F.try_parse_json(text).alias("_doc"), text.rlike(UNUSUAL_KEYS).alias("_unusual"))
+    with setting(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):  # the last value counts
+        docs = df.select(*keep, F.try_parse_json(text).alias("_doc"), text.rlike(UNUSUAL_KEYS).alias("_unusual"))
     doc, unusual = F.col("_doc"), F.col("_unusual")
     fields = {
         "_src": ("string", ("data", "srcHostname")),

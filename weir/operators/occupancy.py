@@ -88,17 +88,14 @@ DECODED_READOUT_FIELDS_SQL = (
 def dead_channels(spark: SparkSession, root: str, channels: int = 512) -> DataFrame:
     """TDC channels that delivered no word, for every FPGA that delivered any.
 
-    Malformed values are left out here, since reading them as channel 0 would
-    hide a dead channel 0.  The candidate grid is generated per FPGA seen (at
-    most 16 x ``channels`` rows) and the channels seen are removed by an anti
-    join, so nothing but distinct (FPGA, channel) pairs is shuffled.
+    Malformed values are left out here, since reading them as channel 0 would hide a
+    dead channel 0.  One scan gathers the channels seen per FPGA, at most ``channels``
+    of them; the rest of the range is dead.
     """
     words = load_table(spark, root, "readout_words").select(F.col("value").alias("event"))
-    seen = decode_words(words, "event", on_malformed="drop").select("FPGA", "TDC_CHANNEL").distinct()
-    grid = seen.select("FPGA").distinct().select(
-        "FPGA", F.explode(F.sequence(F.lit(0), F.lit(channels - 1))).alias("TDC_CHANNEL")
-    )
-    return grid.join(seen, ["FPGA", "TDC_CHANNEL"], "left_anti")
+    seen = decode_words(words, "event", on_malformed="drop").groupBy("FPGA").agg(F.collect_set("TDC_CHANNEL").alias("seen"))
+    dead = F.array_except(F.sequence(F.lit(0), F.lit(channels - 1)), "seen")
+    return seen.select("FPGA", F.explode(dead).alias("TDC_CHANNEL"))
 
 
 DEAD_CHANNELS_SQL = (

@@ -9,20 +9,9 @@ from weir.functions.transfers import parse_transfers
 from weir.tables import load_table
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when they arrive in fewer splits than cores.
-
-    Parsing is CPU-bound; a small table stored in one row group would otherwise
-    be parsed by one task.  Large inputs already have many splits and are left
-    as they are, so no shuffle is added where it would cost.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def transfer_messages(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """The stored transfer messages (selected columns), spread for parsing."""
-    return spread_for_parsing(load_table(spark, root, "transfer_messages").select(*cols))
+    """The stored transfer messages (selected columns)."""
+    return load_table(spark, root, "transfer_messages").select(*cols)
 
 
 def transfer_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weir.plans.common import MONEY, channel_rows, days, sold_in
+from weir.plans.common import MONEY, channel_rows, days, item_sums, sold_in
 from weir.tables import Warehouse
 
 
@@ -24,9 +24,8 @@ def _store_in_year(wh: Warehouse, year: int, *cols: str, calendar_cols: tuple[st
     return sold_in(sales, "ss_sold_date_sk", days(wh.date_dim, F.col("d_year") == year, *calendar_cols))
 
 
-def _with_item(rows: DataFrame, wh: Warehouse, item_key: str, *cols: str) -> DataFrame:
-    items = wh.item.select("i_item_sk", *cols)
-    return rows.join(items, rows[item_key] == items["i_item_sk"])
+def _paid_per_item(rows: DataFrame, wh: Warehouse, *cols: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return item_sums(rows, wh.item.select("i_item_sk", *cols), "ss_item_sk", ["ss_net_paid"], by)
 
 
 def quantity_bucket_cross_join(spark: SparkSession, root: str, buckets: int = 6, width: int = 5) -> DataFrame:
@@ -161,9 +160,8 @@ def _rollup_two_levels(fine: DataFrame, outer: str, inner: str, measures: list[s
 def category_profit_rollup(spark: SparkSession, root: str, year: int = 2001) -> DataFrame:
     """Store profit and paid amount by category and class, with subtotals and a grand total."""
     wh = Warehouse(spark, root)
-    rows = _with_item(
-        _store_in_year(wh, year, "ss_item_sk", "ss_net_profit", "ss_net_paid"), wh, "ss_item_sk", "i_category", "i_class"
-    )
+    sales = _store_in_year(wh, year, "ss_item_sk", "ss_net_profit", "ss_net_paid")
+    rows = item_sums(sales, wh.item.select("i_item_sk", "i_category", "i_class"), "ss_item_sk", ["ss_net_profit", "ss_net_paid"])
     fine = rows.groupBy("i_category", "i_class").agg(
         F.sum("ss_net_profit").alias("total_profit"), F.sum("ss_net_paid").alias("total_paid")
     )
@@ -212,12 +210,9 @@ WHERE d_year = 2003 GROUP BY ROLLUP (channel, i_category)
 def top_items_per_category(spark: SparkSession, root: str, year: int = 2002, top: int = 5) -> DataFrame:
     """The highest-revenue items of each category for a year, ties sharing a rank."""
     wh = Warehouse(spark, root)
-    rows = _with_item(_store_in_year(wh, year, "ss_item_sk", "ss_net_paid"), wh, "ss_item_sk", "i_category")
-    revenue = (
-        rows.where(F.col("i_category").isNotNull())
-        .groupBy("i_category", "i_item_sk")
-        .agg(F.sum("ss_net_paid").alias("revenue"))
-        .where(F.col("revenue").isNotNull())
+    rows = _paid_per_item(_store_in_year(wh, year, "ss_item_sk", "ss_net_paid"), wh, "i_category")
+    revenue = rows.where(F.col("i_category").isNotNull() & F.col("ss_net_paid").isNotNull()).select(
+        "i_category", "i_item_sk", F.col("ss_net_paid").alias("revenue")
     )
     ranked = revenue.withColumn("rnk", F.rank().over(Window.partitionBy("i_category").orderBy(F.desc("revenue"))))
     return ranked.where(F.col("rnk") <= top)
@@ -246,10 +241,8 @@ def item_revenue_share(
     cal = days(wh.date_dim, F.col("d_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     rows = sold_in(wh.store_sales.select("ss_item_sk", "ss_net_paid", "ss_sold_date_sk"), "ss_sold_date_sk", cal)
     items = wh.item.where(F.col("i_category").isin(*categories)).select("i_item_sk", "i_category", "i_class")
-    per_item = (
-        rows.join(items, rows["ss_item_sk"] == items["i_item_sk"])
-        .groupBy("i_item_sk", "i_category", "i_class")
-        .agg(F.sum("ss_net_paid").alias("itemrevenue"))
+    per_item = item_sums(rows, items, "ss_item_sk", ["ss_net_paid"]).select(
+        "i_item_sk", "i_category", "i_class", F.col("ss_net_paid").alias("itemrevenue")
     )
     class_total = F.sum("itemrevenue").over(Window.partitionBy("i_class"))
     ratio = F.when(class_total != 0, (F.col("itemrevenue") * 100 / class_total).cast("double"))
@@ -277,10 +270,9 @@ def brand_month_deviation(spark: SparkSession, root: str, year: int = 2000, thre
     """
     wh = Warehouse(spark, root)
     keys = ["i_category", "i_class", "i_brand"]
-    rows = _with_item(
-        _store_in_year(wh, year, "ss_item_sk", "ss_net_paid", calendar_cols=("d_moy",)), wh, "ss_item_sk", *keys
-    ).where(F.col("i_category").isNotNull() & F.col("i_class").isNotNull() & F.col("i_brand").isNotNull())
-    monthly = rows.groupBy(*keys, "d_moy").agg(F.sum("ss_net_paid").alias("sum_sales"))
+    sales = _store_in_year(wh, year, "ss_item_sk", "ss_net_paid", calendar_cols=("d_moy",))
+    rows = _paid_per_item(sales, wh, *keys, by=("d_moy",)).where(F.col("i_category").isNotNull() & F.col("i_class").isNotNull() & F.col("i_brand").isNotNull())
+    monthly = rows.groupBy(*keys, "d_moy").agg(F.sum("ss_net_paid").cast(MONEY).alias("sum_sales"))
     brand = Window.partitionBy(*keys)
     total, months = F.sum("sum_sales").over(brand), F.count("sum_sales").over(brand)
     out = monthly.withColumn("brand_total", total).withColumn("brand_months", months)
@@ -325,10 +317,10 @@ def monthly_brand_neighbours(spark: SparkSession, root: str, years: tuple[int, i
     wh = Warehouse(spark, root)
     sales = wh.store_sales.select("ss_sold_date_sk", "ss_item_sk", "ss_net_paid")
     rows = sold_in(sales, "ss_sold_date_sk", days(wh.date_dim, F.col("d_year").between(*years), "d_year", "d_moy"))
-    rows = _with_item(rows, wh, "ss_item_sk", "i_category", "i_brand").where(
+    rows = _paid_per_item(rows, wh, "i_category", "i_brand", by=("d_year", "d_moy")).where(
         F.col("i_category").isNotNull() & F.col("i_brand").isNotNull()
     )
-    monthly = rows.groupBy("i_category", "i_brand", "d_year", "d_moy").agg(F.sum("ss_net_paid").alias("sum_sales"))
+    monthly = rows.groupBy("i_category", "i_brand", "d_year", "d_moy").agg(F.sum("ss_net_paid").cast(MONEY).alias("sum_sales"))
     order = Window.partitionBy("i_category", "i_brand").orderBy("d_year", "d_moy")
     return monthly.withColumn("psum", F.lag("sum_sales").over(order)).withColumn("nsum", F.lead("sum_sales").over(order))
 

@@ -6,8 +6,9 @@ items to the best store customers.
 2. Each customer key's store spend (quantity x sales price), all time and within
    the years; the peak is the largest spend within the years.
 3. Best customers spend more than ``share`` x peak over all time.
-4. Catalog and web sales of the month are kept by semi joins on both sets, so a
-   sale counts once however many dates make its item frequent.
+4. Catalog and web sales of the month are joined to both sets, which are distinct, so
+   a sale counts once however many dates make its item frequent.  Inner joins keep the
+   month's filter below every shuffle, where semi joins would be pushed under it.
 
 The peak is a scalar subquery, evaluated once and inlined as a literal; the
 customer spends are one grouped pass over store sales.
@@ -99,11 +100,9 @@ def _month_rows(wh: Warehouse, p: BestCustomerParams, channel: str) -> DataFrame
 def best_customer_month_sales(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
     """Catalog and web sales of the month (tagged by channel) of frequent items to
     best customers.  Both channels are stacked first, so the frequent-item and
-    best-customer sets are each built once and applied by one semi join."""
+    best-customer sets are each built once."""
     month = _month_rows(wh, p, "catalog").unionByName(_month_rows(wh, p, "web"))
-    return month.join(_frequent_items(wh, p), "item_sk", "left_semi").join(
-        _best_customers(wh, p), "customer_sk", "left_semi"
-    )
+    return month.join(_frequent_items(wh, p), "item_sk").join(_best_customers(wh, p), "customer_sk")
 
 
 def best_customer_sales(spark: SparkSession, root: str, params: BestCustomerParams = BestCustomerParams()) -> DataFrame:

@@ -27,6 +27,15 @@ def sold_in(fact: DataFrame, date_key: str, calendar: DataFrame) -> DataFrame:
     return fact.join(calendar, fact[date_key] == calendar["d_date_sk"], "inner").drop("d_date_sk")
 
 
+def item_sums(sales: DataFrame, items: DataFrame, item_key: str, amounts: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """``amounts`` summed per item (and ``by``), then the item's columns.
+
+    Summing first makes a hot item one row a group before the join shuffles anything.
+    """
+    sums = sales.groupBy(item_key, *by).agg(*[F.sum(a).cast(MONEY).alias(a) for a in amounts])
+    return sums.join(items, sums[item_key] == items["i_item_sk"])
+
+
 def dec(text: str) -> Column:
     """An exact decimal literal (never a double)."""
     return F.lit(Decimal(text))

@@ -49,12 +49,10 @@ _MOD = 2147483647  # 2^31 - 1
 def mix(c: Column, salt: int) -> Column:
     """A deterministic scramble of a non-negative integer column into [0, 2^31 - 1).
 
-    Three multiplicative congruential rounds; every intermediate stays below
-    2^47, so no row count can overflow 64-bit arithmetic.
+    A hash of the whole 64-bit number and the salt, so columns made with different
+    salts are independent and rows do not repeat however many there are.
     """
-    x = ((c % F.lit(_MOD)) * F.lit(48271) + F.lit(salt * 7919 + 1)) % F.lit(_MOD)
-    x = (x * F.lit(16807) + F.lit(salt)) % F.lit(_MOD)
-    return (x * F.lit(48271) + F.lit(11)) % F.lit(_MOD)
+    return F.pmod(F.xxhash64(c.cast("long"), F.lit(salt)), F.lit(_MOD))
 
 
 def pick(values: tuple[str, ...], idx: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.plans.common import channel_rows, days, dec, sold_in, zero_money
+from weir.plans.common import MONEY, channel_rows, days, dec, item_sums, sold_in, zero_money
 from weir.tables import Warehouse
 
 
@@ -56,8 +56,8 @@ def brand_revenue_star_join(spark: SparkSession, root: str, month: int = 11, cat
         "ss_sold_date_sk",
         days(wh.date_dim, F.col("d_moy") == month, "d_year"),
     )
-    joined = sales.join(items, sales["ss_item_sk"] == items["i_item_sk"])
-    return joined.groupBy("d_year", "i_brand_id", "i_brand").agg(F.sum("ss_net_paid").alias("revenue"))
+    joined = item_sums(sales, items, "ss_item_sk", ["ss_net_paid"], by=("d_year",))
+    return joined.groupBy("d_year", "i_brand_id", "i_brand").agg(F.sum("ss_net_paid").cast(MONEY).alias("revenue"))
 
 
 NOVEMBER_MUSIC_BRAND_REVENUE_SQL = """
@@ -303,10 +303,11 @@ def above_category_mean_items(
         "ss_sold_date_sk",
         days(wh.date_dim, (F.col("d_year") == year) & (F.col("d_moy") == month)),
     )
-    joined = sales.join(qualifying, sales["ss_item_sk"] == qualifying["i_item_sk"])
+    counts = sales.groupBy("ss_item_sk").agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(qualifying, counts["ss_item_sk"] == qualifying["i_item_sk"])
     return (
         joined.groupBy("i_category")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("n").alias("lines"))
         .where(F.col("lines") >= min_lines)
     )
 

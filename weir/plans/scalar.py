@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.plans.common import days, sold_in, zero_money
+from weir.plans.common import MONEY, days, item_sums, sold_in, zero_money
 from weir.tables import Warehouse
 
 
@@ -71,9 +71,9 @@ def category_margin(spark: SparkSession, root: str, year: int = 2002) -> DataFra
     )
     items = wh.item.select("i_item_sk", "i_category")
     totals = (
-        rows.join(items, rows["ss_item_sk"] == items["i_item_sk"])
+        item_sums(rows, items, "ss_item_sk", ["ss_net_paid", "ss_net_profit"])
         .groupBy("i_category")
-        .agg(F.sum("ss_net_paid").alias("total_paid"), F.sum("ss_net_profit").alias("total_profit"))
+        .agg(F.sum("ss_net_paid").cast(MONEY).alias("total_paid"), F.sum("ss_net_profit").cast(MONEY).alias("total_profit"))
     )
     paid, profit = F.col("total_paid"), F.col("total_profit")
     margin = F.when(paid != 0, F.round(profit / paid, 4)).cast("decimal(38,4)")

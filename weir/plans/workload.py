@@ -9,6 +9,7 @@ same layout as stored benchmark logs, and is appended as JSON.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 from weir.plans import aggregates, best_customers, joins, scalar, sets
 from weir.session import scratch_dir
 from weir.sinks.files import read_results, write_results
+from weir.sources.catalog import register_external
+from weir.tables import CATALOG_ROOT
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame] | str
+"""A function of session and table root, or SQL text over the registered tables."""
 
 RESULT_SCHEMA = (
     "iteration bigint, timestamp bigint, "
@@ -78,14 +82,18 @@ def select_queries(suite: Mapping[str, Query], names: str | Sequence[str] = ())
     return [n for n in suite if not wanted or n in wanted]
 
 
-def _run_one(spark: SparkSession, name: str, query: Query, root: str, iteration: int) -> dict:
+def _run_one(spark: SparkSession, name: str, query: Query, root: str, iteration: int, seconds_left: float) -> dict:
+    """Run one query; its jobs are cancelled when ``seconds_left`` have passed."""
     sc = spark.sparkContext
+    limit = threading.Timer(min(seconds_left, threading.TIMEOUT_MAX), sc.cancelJobGroup, [name])
+    limit.daemon = True
+    limit.start()
     sc.setJobGroup(name, f"{name} iteration {iteration}", interruptOnCancel=True)
     result = {"name": name, "mode": "noop", "parsingTime": None, "analysisTime": None,
               "optimizationTime": None, "planningTime": None, "executionTime": None, "result": None, "failure": None}
     try:
         t0 = time.perf_counter()
-        df = query(spark, root)
+        df = spark.sql(query) if isinstance(query, str) else query(spark, root)
         obs = Observation(f"rows_{name}_{iteration}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         t1 = time.perf_counter()
@@ -93,8 +101,9 @@ def _run_one(spark: SparkSession, name: str, query: Query, root: str, iteration:
         t2 = time.perf_counter()
         result.update(analysisTime=(t1 - t0) * 1000, executionTime=(t2 - t1) * 1000, result=obs.get["rows"])
     except Exception as exc:
-        result["failure"] = {"className": type(exc).__name__, "message": str(exc)[:2000]}
+        result["failure"] = {"className": type(exc).__name__, "message": str(exc)}
     finally:
+        limit.cancel()
         sc.setLocalProperty("spark.jobGroup.id", None)
     return result
 
@@ -108,21 +117,35 @@ def run_workload(
     timeout_s: float = 86400,
     result_log: str | None = None,
     cost_based: bool = False,
+    database: str | None = None,
+    analyze: bool = False,
 ) -> DataFrame:
     """Run the selected queries ``iterations`` times; append and return the result log.
 
-    Queries still pending when ``timeout_s`` has passed are recorded as failures.
-    ``cost_based`` turns on cost-based optimisation and join reordering for the
+    With ``database``, the retail tables under ``root`` are registered there first and
+    every query reads the registered tables; ``analyze`` then also computes their table
+    and column statistics.  When ``timeout_s`` has passed, the running query is cancelled,
+    and it and those still pending are recorded as failures.  ``cost_based`` turns on cost-based optimisation and join reordering for the
     run (using catalog statistics where tables have them) and restores the
     previous settings afterwards.
     """
+    scale = root.rstrip("/").rsplit("/", 1)[-1]
+    if database:
+        for table in register_external(spark, root, database=database):
+            if analyze:
+                spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+        root = f"{CATALOG_ROOT}{database}"
+    current = spark.catalog.currentDatabase()
     settings = {"spark.sql.cbo.enabled": "true", "spark.sql.cbo.joinReorder.enabled": "true"} if cost_based else {}
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        return _run(spark, root, suite, names, iterations, timeout_s, result_log)
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        return _run(spark, root, scale, suite, names, iterations, timeout_s, result_log)
     finally:
+        spark.catalog.setCurrentDatabase(current)
         for k, v in previous.items():
             if v is None:
                 spark.conf.unset(k)
@@ -130,13 +153,13 @@ def run_workload(
                 spark.conf.set(k, v)
 
 
-def _run(spark, root, suite, names, iterations, timeout_s, result_log) -> DataFrame:
+def _run(spark, root, scale, suite, names, iterations, timeout_s, result_log) -> DataFrame:
     suite = dict(suite or default_suite())
     selected = select_queries(suite, names)
     started = time.time()
     config = {
         "sparkVersion": spark.version,
-        "scaleFactor": root.rstrip("/").rsplit("/", 1)[-1],
+        "scaleFactor": scale,
         "cboEnabled": spark.conf.get("spark.sql.cbo.enabled", "false") == "true",
         "defaultParallelism": spark.sparkContext.defaultParallelism,
     }
@@ -149,7 +172,7 @@ def _run(spark, root, suite, names, iterations, timeout_s, result_log) -> DataFr
                                 "optimizationTime": None, "planningTime": None, "executionTime": None,
                                 "result": None, "failure": {"className": "TimeoutError", "message": "workload timed out"}})
                 continue
-            results.append(_run_one(spark, name, suite[name], root, iteration))
+            results.append(_run_one(spark, name, suite[name], root, iteration, timeout_s - (time.time() - started)))
         rows.append({"iteration": iteration, "timestamp": int(started * 1000), "configuration": config, "results": results})
     log = spark.createDataFrame(rows, RESULT_SCHEMA)
     path = result_log or scratch_dir(spark, "workload-results")
@@ -158,5 +181,5 @@ def _run(spark, root, suite, names, iterations, timeout_s, result_log) -> DataFr
 
 
 def benchmark_workload_run(spark: SparkSession, root: str) -> DataFrame:
-    """One iteration of the whole default suite over the retail tables under ``root``."""
-    return run_workload(spark, root, iterations=1)
+    """One iteration of the whole default suite on the retail tables under ``root``, registered in the catalog."""
+    return run_workload(spark, root, iterations=1, database="retail_workload")

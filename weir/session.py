@@ -9,9 +9,10 @@ temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,10 +65,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """``key`` has ``value`` within, and what it had before afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark uses for ``path``, and the path there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, place = _located(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, place = _located(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark)
     path = f"{root}/weir/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    files, place = _located(spark, path)
+    files.mkdirs(place)
     return path

@@ -49,7 +49,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+CATALOG_ROOT = "catalog:"
+"""A root that begins so names a database of the catalog instead of a folder."""
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    if root.startswith(CATALOG_ROOT):
+        return spark.table(f"{root.removeprefix(CATALOG_ROOT)}.{name}")
     return read_parquet(spark, table_path(root, name))
 
 
