@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from weir.llm.groups import join_groups
 from weir.llm.html_blocks import text_blocks
 
 
@@ -89,9 +90,9 @@ def extract_page_text(pages: DataFrame, least_pages: int = 3, least_share: float
     taken as those of one host.
     """
     host = F.coalesce(_host(F.col("url")), F.lit(""))
-    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), "html")
+    rows = pages.select(F.struct("*").alias("row"), host.alias("from_host"), "html", F.xxhash64("page_id").alias("page"))
     hosted = pages.select(F.xxhash64("page_id").alias("page"), host.alias("host"), "html")
     templates = _template_paths(hosted, least_pages, least_share, least_fixed)
-    return rows.join(templates, "host", "left").select(
+    return join_groups(rows, templates, {"from_host": "host"}, F.col("page"), "left").select(
         *(F.col("row")[c].alias(c) for c in pages.columns if c != "text"), _own_text("html", "paths").alias("text")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.components import checkpointed
+from weir.llm.groups import join_groups
 from weir.llm.text_statistics import text_counts
 
 
@@ -86,11 +87,10 @@ def judge_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     measures = [(F.col(a) / F.greatest(F.col(b), F.lit(1))).alias(name) for name, (a, b, _) in MEASURES.items()]
     texts = checkpointed(counts.select("*", failed.alias("base_failed"), *measures))
     limits = _limits(texts.where("not base_failed"), rules)
-    judged = texts.alias("t").join(
-        limits.alias("l"), F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left"
-    )
+    limits = limits.select("of_lang", "of_source", F.struct(*MEASURES).alias("limits"))
+    judged = join_groups(texts, limits, {"lang": "of_lang", "source": "of_source"}, F.xxhash64("doc_id"), "left")
     outside = F.filter(
-        F.array(*(F.when(~F.col(f"t.{m}").between(F.col(f"l.{m}.low"), F.col(f"l.{m}.high")), F.lit(m)) for m in MEASURES)),
+        F.array(*(F.when(~F.col(m).between(F.col(f"limits.{m}.low"), F.col(f"limits.{m}.high")), F.lit(m)) for m in MEASURES)),
         lambda m: m.isNotNull(),
     )
     return judged.select(

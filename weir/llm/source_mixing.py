@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.llm.components import checkpointed
+from weir.llm.groups import join_groups
 
 RANGE_ROWS = 20_000
 """Documents that share a hash range, on average."""
@@ -84,7 +85,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.select(F.col("source").alias("of"), "source_size", "target", full.alias("full"))
     cuts = (
-        running.join(budgets, F.col("source").eqNullSafe(F.col("of")))
+        join_groups(running, budgets, {"source": "of"}, F.col("key"))
         .where(F.col("middle") < F.col("target") - F.col("full") * F.col("source_size"))
         .groupBy("source").agg(F.max("key").alias("last"))
         .withColumnRenamed("source", "cut_of")
@@ -94,7 +95,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     added = ("size", "source_size", "target", "times")
     rows = documents.select(F.struct("*").alias("row"), F.col("source").alias("from"), key.alias("key"), word_count("text").alias("size"))
     times = F.col("full") + F.coalesce(F.col("key") <= F.col("last"), F.lit(False)).cast("long")
-    return rows.join(budgets, F.col("from").eqNullSafe(F.col("of"))).select(
+    return join_groups(rows, budgets, {"from": "of"}, F.col("key")).select(
         *(F.col("row")[c].alias(c) for c in documents.columns if c not in added),
         "size", "source_size", "target", times.alias("times"),
     )
