@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 """Where a byte-level vocabulary of this kind lets tokens begin."""
 
 
+@lru_cache(maxsize=2)
 def load_encoder(ranks: str) -> tiktoken.Encoding:
     """The encoder of a file with one base64 token and its id a line; strings of special tokens are ordinary text."""
     with open(ranks, "rb") as lines:
