@@ -44,7 +44,7 @@ GROUP_DOCUMENTS = 5_000
 """Documents packed together, on average."""
 
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 """Where a byte-level vocabulary of this kind lets tokens begin."""
 
 
@@ -63,11 +63,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = load_encoder(tokenizer)
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoder.encode_to_numpy(text or "").astype("<u4").tobytes() + end
+                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4").tobytes()
                 count = len(ids) // 4
                 starts = [0, *range(count % most or most, count, most)]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], count]))]
