@@ -6,8 +6,8 @@ m values a side there are m * m tables for the price of 2 * m bands.  Texts that
 in a table are then compared on their full shingle sets, so no link is a guess.
 
 What keeps it even when copies abound: texts with equal shingle sets are reduced to
-one before banding, tables with the same members are compared once, and a crowded
-table is compared in pairs of blocks, each an independent group of bounded size.
+one before banding, tables with much the same members are compared as one, and a
+crowded table is compared in pairs of blocks, each an independent group of bounded size.
 Links leave a block as a spanning forest, so their number never exceeds its texts.
 """
 
@@ -84,7 +84,7 @@ def _signatures(documents: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _tables(signatures: DataFrame, like: Likeness) -> DataFrame:
-    """(key, doc_id, members) for every table key that two texts or more share, once for equal memberships."""
+    """(key, doc_id, members) for every table key that two texts or more share; similar tables are merged."""
     pairs = F.flatten(
         F.transform(
             F.slice("bands", 1, like.bands),
@@ -101,13 +101,23 @@ def _tables(signatures: DataFrame, like: Likeness) -> DataFrame:
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("doc_id")).alias("who"),
             F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("also"),
+            F.min("doc_id").alias("least"),
         )
         .where("members > 1")
-        .groupBy("members", "who", "also")
+        .groupBy("members", "who", "also", "least")
         .agg(F.min("key").alias("key"))
-        .select("key", "members")
+        .select("key", "members", "least")
     )
-    return keys.join(shared, "key")
+    return _merged(checkpointed(keys.join(shared, "key")))
+
+
+def _merged(tables: DataFrame) -> DataFrame:
+    """Tables with the same least doc_id as one, wherever that takes no more comparisons than they do apart."""
+    texts = tables.groupBy("least", "doc_id").agg(F.sum(F.col("members").cast("double")).alias("apart"))
+    groups = texts.groupBy("least").agg(F.count("*").alias("together"), F.sum("apart").alias("apart"))
+    groups = groups.select("least", "together", (F.pow("together", F.lit(2)) <= F.col("apart")).alias("merge"))
+    merged = texts.join(groups.where("merge"), "least").select(F.col("least").alias("key"), "doc_id", F.col("together").alias("members"))
+    return merged.union(tables.join(groups.where("not merge"), "least").select("key", "doc_id", "members"))
 
 
 def _links_of_block(texts: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
@@ -245,10 +255,10 @@ def near_duplicate_components(documents: DataFrame, like: Likeness = Likeness())
     distinct = known.groupBy(sets).agg(F.min(F.struct("doc_id", "bands")).alias("first")).select(*sets, "first.*")
     tables = checkpointed(_tables(distinct, like))
     links = checkpointed(_compare(_first_places(tables, like), documents, like))
-    if not tables.where(F.col("members") > like.block).isEmpty():
-        places = _later_places(tables, connected_components(links), like)
-        links = links.union(_compare(places, documents, like))
     components = connected_components(links)
+    if not tables.where(F.col("members") > like.block).isEmpty():
+        places = _later_places(tables, components, like)
+        components = connected_components(components.union(_compare(places, documents, like)))
     first = distinct.select(*sets, F.col("doc_id").alias("node")).join(components, "node", "left")
     return (
         signatures.join(first, sets, "left")
