@@ -84,6 +84,7 @@ def test_log_queries_match_sql(spark, data_dir, scale, tmp_path):
     assert_same(summary, root, runtimes.RUNTIME_SUMMARY_SQL)
     names = [r[0] for r in summary.collect()]
     assert names == sorted(names, key=lambda s: (s is not None, s.encode() if s else b""))
+    assert assert_same(runtimes.cost_based_speedup(spark, root), root, runtimes.COST_BASED_SPEEDUP_SQL)
     assert_same(stage_metrics.stage_metrics(spark, root), root, stage_metrics.STAGE_METRICS_SQL)
     assert_same(stage_metrics.executor_hosts_concat(spark, root), root, stage_metrics.EXECUTOR_HOST_LISTS_SQL)
 

@@ -40,6 +40,7 @@ def table_jobs() -> dict[str, Job]:
         "muon_flatten": nested.muon_flatten,
         "workload_results_flatten": nested.workload_results_flatten,
         "runtime_summary": runtimes.runtime_summary,
+        "cost_based_speedup": runtimes.cost_based_speedup,
         "stage_metrics": stage_metrics.stage_metrics,
         "stage_metrics_totals": stage_metrics.stage_metrics_totals,
         "executor_hosts_concat": stage_metrics.executor_hosts_concat,
