@@ -20,3 +20,16 @@ def test_marked_and_deduced_page_parts(spark):
         assert got[i] == f"Own {('word ' * (i + 5)).strip()}\nAlways"
     assert (got[10], got[11], got[12]) == ("Té\nx y", "", "")
     assert extract_page_text(pages.limit(0)).count() == 0
+
+
+def test_layout_names_do_not_hide_the_article(spark):
+    article = "<h1>Title</h1><h2 id='related-work'>Related work</h2><h2 id='comments'>Comments</h2><p>Text</p>"
+    pages = [
+        f"<body class='single-post has-sidebar'><article>{article}</article></body>",
+        f"<body class='sidebar'><article class='post comments-open'>{article}</article></body>",
+        f"<main><div class='widget'><article>{article}</article></div></main>",
+        f"<div class='widget'>w<main class='comments'>{article}<div class='comments'>c</div></main></div>",
+    ]
+    rows = [(i, f"http://{i}.example", html) for i, html in enumerate(pages)]
+    got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["Title\nRelated work\nComments\nText"] * 4

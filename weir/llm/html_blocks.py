@@ -21,10 +21,14 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track"}
 MAIN = {"article", "main"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
-ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "sidebar", "menu", "nav", "navbar", "navigation",
+ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "sidebar", "menu", "nav", "navbar", "navigation",
                "breadcrumb", "breadcrumbs", "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share",
                "social", "related", "comment", "comments", "footer", "complementary", "contentinfo", "search", "pagination", "widget"}
-"""Words in class, id or role that mark what is not the page's own text."""
+"""Whole values of class, id or role that mark what is not the page's own text."""
+WHOLE = {"html", "body"} | MAIN
+"""Elements that no name can mark so, neither their own nor that of what encloses a main or outermost article element."""
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+"""Elements whose id is an anchor made of their text."""
 TOP = {"header", "banner"}
 """The same, but only outside the main part, which may have a header of its own."""
 
@@ -44,7 +48,7 @@ def text_blocks(html: str) -> Iterator[Block]:
     Unclosed and stray tags are borne as browsers do: a new block ends an open paragraph,
     and an end tag closes what is open inside its element.
     """
-    stack = [("", "", False, False)]
+    stack = [("", "", False, False, False)]
     parts: list[str] = []
     at = 0
 
@@ -52,7 +56,8 @@ def text_blocks(html: str) -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(*stack[-1][1:], text)
+            _, path, main, part, named = stack[-1]
+            yield Block(path, main, part or named, text)
 
     while tag := _TAG.search(html, at):
         parts.append(html[at : tag.start()])
@@ -81,11 +86,16 @@ def text_blocks(html: str) -> Iterator[Block]:
             continue
         if stack[-1][0] == "p" or stack[-1][0] == name and name in ("li", "td", "th", "tr", "dt", "dd", "option"):
             stack.pop()
-        _, path, main, aside = stack[-1]
-        names = " ".join("".join(m[1:]) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-        words = set(_WORD.findall(names))
-        main = main or name in MAIN or "main" in words
-        outside = not main and (name in TOP or bool(words & TOP))
-        stack.append((name, f"{path}>{name}.{names}" if names else f"{path}>{name}", main, aside or outside or name in ASIDE or bool(words & ASIDE_WORDS)))
+        _, path, main, part, named = stack[-1]
+        found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)] if attributes else []
+        names = " ".join(value for _, value in found)
+        marks = {x for kind, value in found if kind != "id" or name not in HEADINGS for x in value.split()}
+        main = main or name in MAIN or "main" in _WORD.findall(names)
+        if name == "main" or name == "article" and all(opened != name for opened, *_ in stack):
+            named = False
+        elif name not in WHOLE:
+            named = named or bool(marks & ASIDE_NAMES) or not main and bool(marks & TOP)
+        part = part or name in ASIDE or not main and name in TOP
+        stack.append((name, f"{path}>{name}.{names}" if names else f"{path}>{name}", main, part, named))
     parts.append(html[at:])
     yield from block()
