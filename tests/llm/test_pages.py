@@ -33,3 +33,14 @@ def test_layout_names_do_not_hide_the_article(spark):
     rows = [(i, f"http://{i}.example", html) for i, html in enumerate(pages)]
     got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in got] == ["Title\nRelated work\nComments\nText"] * 4
+
+
+def test_only_the_exact_name_marks_the_main_part(spark):
+    pages = [
+        "<header class='main-header'>Site</header><div class='content'><p>Own</p></div>",
+        "<header id='main'>Site</header><ul class='main-menu-items'><li>Own</ul>",
+        "<div>Site</div><div role='main'><p>Own</p></div>",
+    ]
+    rows = [(i, f"http://{i}.example", html) for i, html in enumerate(pages)]
+    got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["Own"] * 3

@@ -11,7 +11,6 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>""", re.S
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
 
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "math", "title", "select", "object"}
 """Elements whose content is no text of the page."""
@@ -29,12 +28,14 @@ WHOLE = {"html", "body"} | MAIN
 """Elements that no name can mark so, neither their own nor that of what encloses a main or outermost article element."""
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 """Elements whose id is an anchor made of their text."""
+NEVER_MAIN = {"html", "body", "header", "nav", "footer"}
+"""Elements that are not the main part even if they are named main."""
 TOP = {"header", "banner"}
 """The same, but only outside the main part, which may have a header of its own."""
 
 
 class Block(NamedTuple):
-    """path: enclosing elements with their classes; main: inside an article or main element; aside: in a part that is never text."""
+    """path: enclosing elements with their classes; main: inside an article or main element, or one named main; aside: in a part that is never text."""
 
     path: str
     main: bool
@@ -90,7 +91,7 @@ def text_blocks(html: str) -> Iterator[Block]:
         found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)] if attributes else []
         names = " ".join(value for _, value in found)
         marks = {x for kind, value in found if kind != "id" or name not in HEADINGS for x in value.split()}
-        main = main or name in MAIN or "main" in _WORD.findall(names)
+        main = main or name in MAIN or "main" in marks and name not in NEVER_MAIN
         if name == "main" or name == "article" and all(opened != name for opened, *_ in stack):
             named = False
         elif name not in WHOLE:
