@@ -42,6 +42,17 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert np.mean([r.kept == (r.quality == 1) for r in kept]) > 0.95
 
 
+def test_junk_of_a_bad_source_is_rejected(spark):
+    rnd = np.random.default_rng(4)
+    rows = []
+    for i in range(600):
+        # Made-up texts; every fourth is junk with a sign after most words.
+        signs = rnd.random(80) < (0.5 + rnd.random() / 2 if i % 4 == 0 else 0.01)
+        rows.append((i, " ".join(f"w{rnd.integers(1000)}" + "#" * int(x) for x in signs), "en", "bad"))
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.kept == (r.doc_id % 4 > 0) for r in judged)
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     scored = score_toxicity(documents, labels).join(labels, "doc_id").where("held_out").collect()

@@ -22,9 +22,10 @@ from weir.llm.text_statistics import text_counts
 class Rules:
     """min_words, max_repeat_percent: texts below or above fail whatever their group is like.
 
-    middle: share of a group's texts, from the median to either side, that is taken as
-    ordinary.  width: ordinary spreads that a text may lie from the median.  least_texts:
-    texts that a group needs for limits of its own.
+    middle: share of a group's texts, from the median to either side, that shows its spread.
+    The narrower side counts for both, as junk in a bad source widens the other.  width:
+    spreads that a text may lie from the median.  least_texts: texts that a group needs for
+    limits of its own.
     """
 
     min_words: int = 50
@@ -66,11 +67,8 @@ def _limits(texts: DataFrame, rules: Rules) -> DataFrame:
             .otherwise(F.col("corpus")[measure])
         )
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(0.5 + d)) for d in (-rules.middle, 0, rules.middle))
-        least = F.lit(MEASURES[measure][2])
-        return F.struct(
-            (mid - rules.width * F.greatest(mid - low, least)).alias("low"),
-            (mid + rules.width * F.greatest(high - mid, least)).alias("high"),
-        ).alias(measure)
+        reach = rules.width * F.greatest(F.least(mid - low, high - mid), F.lit(MEASURES[measure][2]))
+        return F.struct((mid - reach).alias("low"), (mid + reach).alias("high")).alias(measure)
 
     return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(limits(m) for m in MEASURES))
 
