@@ -68,6 +68,21 @@ def test_disguised_words_are_restored(spark):
         assert restorer.restore(disguised) == want
 
 
+def test_combined_disguises_are_restored(spark):
+    text = "the stupid idiot met a disgusting moron and a crazy clown in the big garden, then some other people again"
+    restorer = Restorer(letter_trigrams(spark.createDataFrame([(text,)] * 50, "text string")))
+    # Made-up disguises that mix spacing, signs and repetition.
+    disguises = {
+        "moron": ["m 0 r 0 n", "m.0.r.0.n", "m m 0 0 r 0 n", "m000r0n"], "idiot": ["i d 1 0 t", "1-d-1-0-t", "1 d d d 1 0 t"],
+        "stupid": ["$ t u p i d", "$ t u u u p 1 d", "$tuuuup1d"], "disgusting": ["dis9usting", "d1s6usting", "d i s 9 u s t i n g"],
+        "crazy": ["cra2y", "(razy", "( r a 2 y"], "clown": ["(l0wn", "( l 0 w n"],
+    }
+    for want, signs in disguises.items():
+        assert [restorer.restore(f"the {x} met") for x in signs] == [f"the {want} met"] * len(signs)
+    for plain in ("some people (again) met", "the clown(s) met", "1 2 3 4 5", "the 2nd, 9th and 90s", "met (the (big) clown) again"):
+        assert restorer.restore(plain) == plain
+
+
 def test_odd_rows_are_scored(spark):
     documents, rows = odd_documents(spark)
     labels = spark.createDataFrame([(0, 1, 0), (1, 0, 1), (2, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from weir.llm.words import flat_bytes, slices
 
-LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
+LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
+              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 """Signs written for letters."""
 SWAPPED, DROPPED, DOUBLED, GAP = -1.0, -8.0, -0.7, -2.0
 """Log-likelihood of a look-alike, of a sign that stands for nothing, of a letter that only
@@ -25,8 +26,11 @@ repeats the one before it, and of a separator between letters that is a real gap
 
 _SIGNS = re.escape("".join(LOOKALIKES))
 _SIGN = re.compile(rf"[{_SIGNS}][a-z]")
-_WITH_SIGNS = re.compile(rf"(?<![a-z{_SIGNS}])[a-z{_SIGNS}]*[{_SIGNS}][a-z](?:[a-z{_SIGNS}]*[a-z0-9@$])?")
-_SPACED = re.compile(r"(?<![^\W_])[a-z](?:[ .*_-][a-z]){3,}(?![^\W_])")
+_WITH_SIGNS = re.compile(rf"(?<![a-z{_SIGNS}])(?!\d+(?:st|nd|rd|th|s|am|pm)(?![a-z{_SIGNS}]))[a-z{_SIGNS}]*[{_SIGNS}][a-z](?:[a-z{_SIGNS}]*[a-z0-9@$])?")
+_SPACED = re.compile(rf"(?<![^\W_])[a-z{_SIGNS}](?:[ .*_-][a-z{_SIGNS}]){{3,}}(?![^\W_])")
+_TWO_LETTERS = re.compile(r"[a-z].*[a-z]")
+_BRACKET = re.compile(r"\((?=(?:[^()]++|\([^()]*+\))*+\))")
+"""An opening bracket that is closed later, so it stands for no letter."""
 _STRETCHED = re.compile(r"([a-z])\1\1")
 _WITH_STRETCH = re.compile(r"(?<![a-z])[a-z]*?([a-z])\1\1[a-z]*")
 
@@ -69,31 +73,34 @@ class Restorer(dict):
     def _decode(self, word: str) -> str:
         """The best path; a state is the last two letters, and keeps its likelihood and text."""
         states = {(0, 0): (0.0, "")}
-        before = ""
         for sign in word:
             if "a" <= sign <= "z":
-                options = [(sign, 0.0)] + ([("", DOUBLED)] if sign == before else [])
+                options = [(sign, 0.0)]
             elif sign in LOOKALIKES:
                 options = [(letter, SWAPPED) for letter in LOOKALIKES[sign]] + [("", DROPPED)]
             else:
                 options = [("", 0.0), (" ", GAP)]
-            before, reached = sign, {}
+            reached = {}
             for (a, b), (chance, text) in states.items():
                 for letter, cost in options:
                     code = ord(letter) - 96 if letter > " " else 0
-                    state = (b, code) if letter else (a, b)
-                    total = chance + cost + (self.chances[a][b][code] if letter else 0.0)
-                    if state not in reached or total > reached[state][0]:
-                        reached[state] = (total, text + letter)
+                    ways = [((b, code) if letter else (a, b), chance + cost + (self.chances[a][b][code] if letter else 0.0), text + letter)]
+                    if code and code == b:
+                        ways.append(((a, b), chance + cost + DOUBLED, text))
+                    for state, total, longer in ways:
+                        if state not in reached or total > reached[state][0]:
+                            reached[state] = (total, longer)
             states = reached
         return max((chance + self.chances[a][b][0], text) for (a, b), (chance, text) in states.items())[1]
 
     def restore(self, text: str) -> str:
         """The text in lower case with its disguised words restored; all else stays."""
-        text = text.lower()
+        return "(".join(map(self._restore, _BRACKET.split(text.lower())))
+
+    def _restore(self, text: str) -> str:
+        text = _SPACED.sub(lambda m: self[m[0]] if _TWO_LETTERS.search(m[0]) else m[0], text)
         if _SIGN.search(text):
             text = _WITH_SIGNS.sub(lambda m: self[m[0]], text)
-        text = _SPACED.sub(lambda m: self[m[0]], text)
         if _STRETCHED.search(text):
             text = _WITH_STRETCH.sub(lambda m: self[m[0]], text)
         return text
