@@ -80,3 +80,12 @@ def test_repeated_passages(spark):
     got = [tuple(r) for r in cut.select("doc_id", "text", "n_words", "n_removed").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert drop_repeated_passages(no_documents(spark)).count() == 0
+
+
+def test_passages_with_half_a_hash_in_common_stay(spark):
+    # Made-up texts of 20 words: same beginning, and window hashes whose lower 32 bits are equal.
+    text = "p8991x0 p8991x1 p8991x2 p8991x3 p8991x4 p8991x5 p8991x6 p8991x7 {} b c d e f g h i j k l"
+    pairs = [("a148871", "a206011"), ("a136825", "a212158"), ("a107482", "a118789")]
+    for pair in pairs:
+        rows = [(i, text.format(word)) for i, word in enumerate(pair)]
+        assert [r.n_removed for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]

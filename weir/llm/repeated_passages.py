@@ -87,8 +87,8 @@ def _repeats(documents: DataFrame, size: int) -> DataFrame:
             earliest[order] = order[first[which]]
             known = (doc_id != doc_id[earliest]) | (start != start[earliest])
             sent = np.where(known, 0, n)
-            offsets = np.concatenate([[0], np.cumsum(sent)]) * 4
-            data = hashes[np.repeat(~known, n)].astype(np.uint32)
+            offsets = np.concatenate([[0], np.cumsum(sent)]) * 8
+            data = hashes[np.repeat(~known, n)]
             binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
             route = np.where(known, mix(doc_id.astype(np.uint64) + start.astype(np.uint64)), anchor).view(np.int64)
             bits = np.where(known, (1 << n) - 1, 0)
@@ -112,11 +112,11 @@ def _repeats(documents: DataFrame, size: int) -> DataFrame:
         if not table.num_rows:
             return
         route, doc_id, text, start = (table.column(c).to_numpy() for c in ("route", "doc_id", "print", "start"))
-        found = [np.frombuffer(x, np.uint32) for x in table.column("windows").to_pylist()]
+        found = [np.frombuffer(x, np.uint64) for x in table.column("windows").to_pylist()]
         n = np.array([len(x) for x in found])
         row = np.repeat(np.arange(len(n)), n)
         place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        _, first, which = np.unique(mix(route.view(np.uint64)[row] + mix(np.concatenate(found).astype(np.uint64))), return_index=True, return_inverse=True)
+        _, first, which = np.unique(mix(route.view(np.uint64)[row] + mix(np.concatenate(found))), return_index=True, return_inverse=True)
         earliest = first[which]
         repeat = (doc_id[row] != doc_id[row[earliest]]) | (start[row] + place != start[row[earliest]] + place[earliest])
         bits = np.zeros(len(n), np.int64)
