@@ -44,3 +44,19 @@ def test_only_the_exact_name_marks_the_main_part(spark):
     rows = [(i, f"http://{i}.example", html) for i, html in enumerate(pages)]
     got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in got] == ["Own"] * 3
+
+
+def test_template_inside_articles(spark):
+    page = "<body class='postid-{0}'><div>Our site</div><article id='post-{0}'><h1>Title {1}</h1><p>Own {1}</p><div class='x'>Join our club</div></article></body>"
+    # Six articles and ten copies of a seventh.
+    rows = [(i, f"http://a.example/{i}", page.format(i, min(i, 6))) for i in range(16)]
+    got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Title {min(i, 6)}\nOwn {min(i, 6)}" for i in range(16)}
+
+
+def test_template_of_a_part_that_few_pages_have(spark):
+    page = "<body class='postid-{0}'><div class='top'>Our site</div><div class='links'>One</div><div class='text'>Own {0}</div>{1}</body>"
+    extra = "<div class='x'>Join our club</div><div class='y'>Win a prize</div>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, extra if i < 4 else "")) for i in range(30)]
+    got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Own {i}" for i in range(30)}

@@ -11,6 +11,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>""", re.S
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_DIGIT = re.compile(r"[0-9]")
 
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "math", "title", "select", "object"}
 """Elements whose content is no text of the page."""
@@ -35,7 +36,7 @@ TOP = {"header", "banner"}
 
 
 class Block(NamedTuple):
-    """path: enclosing elements with their classes; main: inside an article or main element, or one named main; aside: in a part that is never text."""
+    """path: enclosing elements with those names that a site gives to places, not to single pages; main: inside an article or main element, or one named main; aside: in a part that is never text."""
 
     path: str
     main: bool
@@ -89,7 +90,6 @@ def text_blocks(html: str) -> Iterator[Block]:
             stack.pop()
         _, path, main, part, named = stack[-1]
         found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)] if attributes else []
-        names = " ".join(value for _, value in found)
         marks = {x for kind, value in found if kind != "id" or name not in HEADINGS for x in value.split()}
         main = main or name in MAIN or "main" in marks and name not in NEVER_MAIN
         if name == "main" or name == "article" and all(opened != name for opened, *_ in stack):
@@ -97,6 +97,7 @@ def text_blocks(html: str) -> Iterator[Block]:
         elif name not in WHOLE:
             named = named or bool(marks & ASIDE_NAMES) or not main and bool(marks & TOP)
         part = part or name in ASIDE or not main and name in TOP
-        stack.append((name, f"{path}>{name}.{names}" if names else f"{path}>{name}", main, part, named))
+        lasting = [] if name in WHOLE or name in HEADINGS else sorted(x for x in marks if x.isascii() and not _DIGIT.search(x))
+        stack.append((name, ".".join([f"{path}>{name}", *lasting]), main, part, named))
     parts.append(html[at:])
     yield from block()

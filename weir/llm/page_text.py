@@ -2,13 +2,14 @@
 
 Pages of one host come from a template.  It is deduced from occurrence vectors: how often a
 piece of text stands at its place in each of the host's pages.  Pieces with the same vector
-form an equivalence class; classes that span much of the host, several pieces each, are the
-template's fixed text, whether on every page or nested in a part that only some have.  A
-place in the structure where nearly everything is fixed belongs to the template as a whole.
-The other places are its slots, and their text is the page's own.
-
-What markup itself declares to be navigation, notices, adverts, forms or comments is left
-out on any page, so hosts with too few pages for a template are handled too.
+form an equivalence class; classes of several pieces that span much of the host are the
+template's fixed text.  Classes nest: outside the article, a part that only some pages have
+is judged by those pages.  Pages with the same article count once, so copies of an article
+don't pass for template.  A place in the structure where nearly everything is fixed belongs
+to the template as a whole.  The other places are its slots, and their text is the page's own.
+
+From the slots, what markup declares to be navigation, notices, adverts, forms or comments
+is left out on any page, so hosts with too few pages for a template are handled too.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from weir.llm.components import checkpointed
 from weir.llm.groups import join_groups
 from weir.llm.html_blocks import text_blocks
 
@@ -35,34 +37,43 @@ def _host(url: Column) -> Column:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's pieces of text; text 0 stands for the place itself, and path 0 for the page."""
+    names = ["page", "host", "path", "main", "text", "n", "chars"]
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
         rows = []
         for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
-            found = Counter((_number(b.path), _number(b.text), len(b.text)) for b in text_blocks(html or "") if not b.main)
-            rows += [(page, host, path, text, n, n * chars) for (path, text, chars), n in found.items()]
+            blocks = list(text_blocks(html or ""))
+            article = "\n".join(b.text for b in blocks if b.main and not b.aside)
+            page = _number(article) if article else page
+            found = Counter((_number(b.path), b.main, _number(b.text), len(b.text)) for b in blocks)
+            rows += [(page, host, path, main, text, n, n * chars) for (path, main, text, chars), n in found.items()]
+            rows += [(page, host, path, False, 0, 1, 0) for path in {0, *(path for path, main, *_ in found if not main)}]
         if rows:
-            names = ["page", "host", "path", "text", "n", "chars"]
-            yield pa.record_batch([pa.array(c, pa.string() if x == "host" else pa.int64()) for c, x in zip(zip(*rows), names)], names=names)
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
 
 
 def _template_paths(pages: DataFrame, least_pages: int, least_share: float, least_fixed: float) -> DataFrame:
     """(host, paths): the places where the host's pages have template text only."""
-    pieces = pages.mapInArrow(_pieces, "page long, host string, path long, text long, n long, chars long")
-    vectors = pieces.groupBy("host", "path", "text").agg(
+    pieces = pages.mapInArrow(_pieces, "page long, host string, path long, main boolean, text long, n long, chars long")
+    once = pieces.groupBy("host", "path", "main", "text", "page").agg(F.max("n").alias("n"), F.max("chars").alias("chars"))
+    vectors = checkpointed(once.groupBy("host", "path", "main", "text").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars")
+    ))
+    spans = vectors.where("text = 0").select("host", F.col("path").alias("part"), F.col("pages").alias("span"))
+    often = vectors.where((F.col("text") != 0) & (F.col("pages") >= least_pages))
+    classes = often.groupBy("host", "vector", "pages").agg(F.count("*").alias("members")).where("members > 1")
+    fixed = (
+        often.join(classes, ["host", "vector", "pages"])
+        .withColumn("part", F.when(F.col("main"), 0).otherwise(F.col("path")))
+        .join(spans, ["host", "part"])
+        .where(F.col("pages") >= F.col("span") * least_share)
+        .groupBy("host", "path").agg(F.sum("chars").alias("fixed"))
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    classes = (
-        vectors.groupBy("host", "vector", "pages").agg(F.count("*").alias("members"))
-        .join(sizes, "host")
-        .where((F.col("members") > 1) & (F.col("pages") >= F.greatest(F.lit(least_pages), F.col("host_pages") * least_share)))
-        .select("host", "vector", "pages", F.lit(True).alias("fixed"))
-    )
-    fixed = F.sum(F.when(F.col("fixed"), F.col("chars")).otherwise(0))
     return (
-        vectors.join(classes, ["host", "vector", "pages"], "left")
-        .groupBy("host", "path").agg((fixed / F.sum("chars")).alias("share"))
-        .where(F.col("share") >= least_fixed)
+        vectors.groupBy("host", "path").agg(F.sum("chars").alias("chars"))
+        .join(fixed, ["host", "path"])
+        .where(F.col("fixed") >= F.col("chars") * least_fixed)
         .groupBy("host").agg(F.collect_list("path").alias("paths"))
     )
 
@@ -72,7 +83,10 @@ def _own_text(html: pa.Array, paths: pa.Array) -> pa.Array:
     texts = []
     for page, template in zip(html, paths):
         fixed = set(template.as_py() or ())
-        slots = [b for b in text_blocks(page.as_py() or "") if b.main or _number(b.path) not in fixed]
+        found = list(text_blocks(page.as_py() or ""))
+        slots = [b for b in found if _number(b.path) not in fixed]
+        if not any(b.main and not b.aside for b in slots):  # a template leaves room for an article
+            slots += [b for b in found if b.main and _number(b.path) in fixed]
         blocks = [b for b in slots if not b.aside]
         if any(b.main for b in blocks):
             blocks = [b for b in blocks if b.main]
@@ -83,9 +97,10 @@ def _own_text(html: pa.Array, paths: pa.Array) -> pa.Array:
 def extract_page_text(pages: DataFrame, least_pages: int = 3, least_share: float = 0.3, least_fixed: float = 0.9) -> DataFrame:
     """``pages`` with the column ``text`` added, in place of one so named.
 
-    A template class spans at least ``least_pages`` pages and ``least_share`` of its host's;
-    a place belongs to the template if at least ``least_fixed`` of its characters do.  An
-    article or main element, where there is one, is taken whole.  Blocks are joined by a
+    A template class spans at least ``least_pages`` pages and ``least_share`` of its host's, or
+    of those with its part; a place belongs to the template if at least ``least_fixed`` of its
+    characters do.  Of an article or main element, where there is one, all other places are
+    taken, and the whole if there are none.  Blocks are joined by a
     line feed.  Null and empty pages give an empty text; pages without a readable host are
     taken as those of one host.
     """
