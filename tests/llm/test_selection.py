@@ -4,9 +4,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from tests.llm.samples import no_documents, odd_documents
+from weir.llm import vector_search
 from weir.llm.packing import Capacity, best_fit, pack_documents
 from weir.llm.source_mixing import mix_sources
 from weir.llm.vector_search import nearest_vectors
@@ -76,3 +78,19 @@ def test_search_equals_brute_force(spark):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert sorted(tuple(r) for r in nearest_vectors(table).collect()) == want
     assert nearest_vectors(table.limit(0)).count() == 0
+
+
+def test_one_batch_of_queries_is_held_at_a_time(spark, monkeypatch):
+    table = spark.createDataFrame([(i, [float(i % 7), float(i % 11)]) for i in range(200)], "vec_id long, embedding array<float>")
+    want = sorted(nearest_vectors(table, every=10).collect())
+    sent, send = [], SparkContext.broadcast
+
+    def broadcast(context, value):
+        assert not any(os.path.exists(path) for path in sent)
+        held = send(context, value)
+        sent.append(held._path)
+        return held
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    monkeypatch.setattr(vector_search, "QUERY_BATCH", 7)
+    assert sorted(nearest_vectors(table, every=10).collect()) == want and len(sent) > 1

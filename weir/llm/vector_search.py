@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from weir.llm.components import checkpointed
 
 QUERY_BATCH = 20_000
-"""Queries that one scan of the candidates answers, on average; they are sent to every executor."""
+"""Queries that one scan of the candidates answers, on average; they pass through the driver to every executor, one batch after the other."""
 CHUNK = 4_096
 """Candidates compared at once."""
 
@@ -59,7 +59,7 @@ def best_of_chunk(queries: np.ndarray, query_tails: np.ndarray, chunk: np.ndarra
 
 
 def _search(candidates: DataFrame, queries: pa.Table, k: int, step: int) -> DataFrame:
-    """The k best candidates of each partition for every query."""
+    """The k best candidates for every query, stored, so that the queries need not be kept."""
     sent = candidates.sparkSession.sparkContext.broadcast((queries.column("id").to_numpy(), queries.column("vector").combine_chunks()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,15 @@ def _search(candidates: DataFrame, queries: pa.Table, k: int, step: int) -> Data
                 names=["query_id", "vec_id", "score"],
             )
 
-    return candidates.select("id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = candidates.select("id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
+    best = checkpointed(_ranked(found, k).drop("rank"))
+    sent.destroy()
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def nearest_vectors(embeddings: DataFrame, every: int = 100, k: int = 10, scale: int = 1024, step: int = 16) -> DataFrame:
@@ -121,5 +129,4 @@ def nearest_vectors(embeddings: DataFrame, every: int = 100, k: int = 10, scale:
                 found = best if found is None else found.union(best)
     if found is None:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
