@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_lines, repeated_passages, source_mixing, toxicity, vector_search
+from weir.llm import (
+    near_duplicates,
+    packing,
+    page_text,
+    piece_encoding,
+    quality_classifier,
+    quality_rules,
+    repeated_lines,
+    repeated_passages,
+    source_mixing,
+    toxicity,
+    vector_search,
+)
 from weir.tables import load_table
 
 
@@ -64,3 +76,10 @@ def main_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = page_text.extract_page_text(load_table(spark, root, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's length in merged pieces, with digests of its ids and of the text that they decode to."""
+    encoded = piece_encoding.encode_pieces(load_table(spark, root, "documents"))
+    tokens = (F.octet_length("ids") / 4).cast("long")
+    return encoded.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"), "agrees")
