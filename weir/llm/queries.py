@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.llm import (
+    collocations,
     near_duplicates,
     packing,
     page_text,
@@ -83,3 +84,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     encoded = piece_encoding.encode_pieces(load_table(spark, root, "documents"))
     tokens = (F.octet_length("ids") / 4).cast("long")
     return encoded.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"), "agrees")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words hold together most."""
+    return collocations.find_collocations(load_table(spark, root, "documents"))
