@@ -59,17 +59,18 @@ def _frequent(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[slot] >> (keys & np.uint64(63))) & np.uint64(1) > 0
 
 
-def safe_runs(words: np.ndarray, seeds: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of one word more than there are filters start, and their keys, if every shorter run within passes its filter."""
+def safe_runs(words: np.ndarray, seeds: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the runs of one word start, then those of two and so on, and their keys; every shorter run within passes its filter."""
     place = np.flatnonzero(words)
     keys = mix(seeds[place] ^ words[place])
+    yield place, keys
     for length, bits in enumerate(filters, 1):
         able = _frequent(keys, bits)
         place, keys = place[able], keys[able]
         followed = np.flatnonzero(place[1:] == place[:-1] + 1)
         place = place[followed]
         keys = mix(keys[followed] * _NEXT + words[place + length])
-    return place, keys
+        yield place, keys
 
 
 def _count_runs(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
@@ -84,7 +85,8 @@ def _count_runs(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
         for batch in slices(batches, "words", 1 << 23):
             texts = batch.column("words").to_pylist()
             seeds = np.repeat(batch.column("seed").to_numpy().view(np.uint64), [len(x) // 8 for x in texts])
-            held.append(safe_runs(np.frombuffer(b"".join(texts), np.uint64), seeds, filters)[1])
+            *_, (_, keys) = safe_runs(np.frombuffer(b"".join(texts), np.uint64), seeds, filters)
+            held.append(keys)
             if sum(map(len, held)) > MOST_KEYS:
                 yield summed(held)
                 held = []
@@ -108,7 +110,7 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """(key, lang, phrase) of the runs of every length that pass all filters, once or more each."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = np.empty(0, np.uint64)
+        named = [np.empty(0, np.uint64)] * len(filters)
         for batch in slices(batches, "text"):
             split = [split_words(text) for text in batch.column("text").to_pylist()]
             hashes, lengths = _hashed(split)
@@ -116,20 +118,18 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
             owner = np.repeat(np.arange(len(split)), lengths)
             seeds = batch.column("seed").to_numpy().view(np.uint64)[owner]
             langs = batch.column("lang").to_pylist()
-            for length in range(1, len(filters) + 1):
-                place, keys = safe_runs(hashes, seeds, filters[: length - 1])
-                able = _frequent(keys, filters[length - 1])
+            for level, ((place, keys), bits) in enumerate(zip(safe_runs(hashes, seeds, filters[:-1]), filters)):
+                able = _frequent(keys, bits)
                 keys, first = np.unique(keys[able], return_index=True)
-                new = ~np.isin(keys, named, assume_unique=True)
-                named = np.union1d(named, keys[new])
+                spot = np.searchsorted(named[level], keys)
+                new = np.append(named[level], np.uint64(0))[spot] != keys
+                named[level] = np.insert(named[level], spot[new], keys[new]) if len(named[level]) < MOST_KEYS else keys
                 starts = place[able][first[new]].tolist()
-                phrases = [b" ".join(words[i : i + length]).decode() for i in starts]
+                phrases = [b" ".join(words[i : i + level + 1]).decode() for i in starts]
                 yield pa.record_batch(
                     [pa.array(keys[new].view(np.int64)), pa.array([langs[owner[i]] for i in starts], pa.string()), pa.array(phrases, pa.string())],
                     names=["key", "lang", "phrase"],
                 )
-            if len(named) > MOST_KEYS:
-                named = named[:0]
 
     return documents.mapInArrow(name, "key long, lang string, phrase string")
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 TRIED = 2_048
-"""Free places looked at together when a state's children are placed."""
+"""Free places looked at together when a state's children are placed; fewer for large families."""
 
 
 @dataclass
@@ -57,7 +57,7 @@ def _place_children(children: list[np.ndarray], used: int, widest: int) -> tuple
             free = np.concatenate([free, np.ones(len(free), bool)])
         from_here = start
         while True:
-            gaps = from_here + np.flatnonzero(free[from_here : from_here + TRIED])
+            gaps = from_here + np.flatnonzero(free[from_here : from_here + TRIED])[: 1 + 100 * TRIED // len(own)]
             fits = np.flatnonzero(free[gaps[:, None] - own[0] + own].all(1)) if len(gaps) else gaps
             if len(fits):
                 break
