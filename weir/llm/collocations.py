@@ -43,14 +43,14 @@ class Rules:
     first: int = 2000
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """The words in lower case, with ``.`` for every break and one at the end."""
-    return ((text or "").encode().translate(_FOLD).replace(b".", b" . ") + b" .").split()
+def _marked(text: str | None) -> bytes:
+    """The text in lower case, with the word ``.`` for every break and one at the end."""
+    return (text or "").encode().translate(_FOLD).replace(b".", b" . ") + b" ."
 
 
-def _hashed(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(marked: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, 0 for breaks, and how many each text has."""
-    found = hash_words(pa.array([b" ".join(own) for own in words], pa.binary()))
+    found = hash_words(pa.array(marked, pa.binary()))
     return np.where(found.hashes == _BREAK, np.uint64(0), found.hashes), np.diff(found.bounds)
 
 
@@ -73,7 +73,7 @@ def safe_runs(words: np.ndarray, seeds: np.ndarray, filters: list[np.ndarray]) -
         yield place, keys
 
 
-def _count_runs(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+def _count_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """(key, count) of all safe runs of one length, as tasks have them."""
 
     def summed(keys: list[np.ndarray]) -> pa.RecordBatch:
@@ -82,10 +82,10 @@ def _count_runs(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in slices(batches, "words", 1 << 23):
-            texts = batch.column("words").to_pylist()
-            seeds = np.repeat(batch.column("seed").to_numpy().view(np.uint64), [len(x) // 8 for x in texts])
-            *_, (_, keys) = safe_runs(np.frombuffer(b"".join(texts), np.uint64), seeds, filters)
+        for batch in slices(batches, "text"):
+            hashes, lengths = _hashed([_marked(text) for text in batch.column("text").to_pylist()])
+            seeds = np.repeat(batch.column("seed").to_numpy().view(np.uint64), lengths)
+            *_, (_, keys) = safe_runs(hashes, seeds, filters)
             held.append(keys)
             if sum(map(len, held)) > MOST_KEYS:
                 yield summed(held)
@@ -93,7 +93,7 @@ def _count_runs(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
         if held:
             yield summed(held)
 
-    return texts.select("seed", "words").mapInArrow(count, "key long, count long")
+    return documents.select("seed", "text").mapInArrow(count, "key long, count long")
 
 
 def _filter_of(frequent: DataFrame) -> np.ndarray:
@@ -112,10 +112,10 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = [np.empty(0, np.uint64)] * len(filters)
         for batch in slices(batches, "text"):
-            split = [split_words(text) for text in batch.column("text").to_pylist()]
-            hashes, lengths = _hashed(split)
-            words = [word for own in split for word in own]
-            owner = np.repeat(np.arange(len(split)), lengths)
+            marked = [_marked(text) for text in batch.column("text").to_pylist()]
+            hashes, lengths = _hashed(marked)
+            words = b" ".join(marked).split()
+            owner = np.repeat(np.arange(len(marked)), lengths)
             seeds = batch.column("seed").to_numpy().view(np.uint64)[owner]
             langs = batch.column("lang").to_pylist()
             for level, ((place, keys), bits) in enumerate(zip(safe_runs(hashes, seeds, filters[:-1]), filters)):
@@ -134,65 +134,59 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     return documents.mapInArrow(name, "key long, lang string, phrase string")
 
 
-def find_candidates(documents: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """(id, lang, phrase) of all runs of up to ``rules.words`` words that may be frequent, and (lang, n), the words of each language."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            hashes, lengths = _hashed([split_words(text) for text in batch.column("text").to_pylist()])
-            ends = np.cumsum(lengths)
-            counts = np.diff(np.concatenate([[0], np.cumsum(hashes > 0)[ends - 1]]))
-            words = [hashes[end - length : end].tobytes() for end, length in zip(ends, lengths)]
-            yield pa.record_batch([batch.column("lang"), batch.column("seed"), counts, pa.array(words, pa.binary())], names=["lang", "seed", "n", "words"])
-
-    texts = checkpointed(documents.mapInArrow(hashed, "lang string, seed long, n long, words binary"))
+def find_candidates(documents: DataFrame, rules: Rules) -> DataFrame:
+    """(id, lang, phrase) of all runs of up to ``rules.words`` words that may be frequent."""
     filters: list[np.ndarray] = []
     frequent = None
     for _ in range(rules.words):
-        counts = _count_runs(texts, filters).groupBy("key").agg(F.sum("count").alias("count"))
+        counts = _count_runs(documents, filters).groupBy("key").agg(F.sum("count").alias("count"))
         level = checkpointed(counts.where(F.col("count") >= rules.count).select("key"))
         filters.append(_filter_of(level))
         frequent = level if frequent is None else frequent.union(level)
         if not filters[-1].any():
             break
-    named = _name_runs(documents, filters).join(frequent, "key", "left_semi").select("lang", "phrase").distinct()
-    return checkpointed(named.withColumn("id", F.monotonically_increasing_id())), texts.groupBy("lang").agg(F.sum("n").alias("n"))
+    named = _name_runs(documents, filters).distinct().join(frequent, "key", "left_semi").select("lang", "phrase")
+    return checkpointed(named.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _count_with_trie(documents: DataFrame, phrases: pa.Table) -> DataFrame:
-    """(id, count): occurrences of the phrases, as tasks have them."""
+    """(id, lang, count): occurrences of the phrases by id, and words of their languages by lang."""
     trie = build_trie(zip(phrases.column("lang").to_pylist(), phrases.column("phrase").cast(pa.binary()).to_pylist()))
     sent = documents.sparkSession.sparkContext.broadcast((trie, phrases.column("id").to_numpy()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, ids = sent.value
         number_of = trie.numbers.get
-        counts = np.zeros(len(trie.base), np.int64)
+        counts, sizes = np.zeros(len(trie.base), np.int64), dict.fromkeys(trie.roots, 0)
         for batch in slices(batches, "text"):
-            split = [split_words(text) for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()) if lang in trie.roots]
-            langs = [lang for lang in batch.column("lang").to_pylist() if lang in trie.roots]
-            starts = np.repeat([trie.roots[lang] for lang in langs], [len(own) for own in split]).astype(np.int64)
-            words = np.array([number_of(word, 0) if word != b"." else 0 for own in split for word in own], np.int64)
-            for states in trie.states(starts, words):
+            split = [(lang, _marked(text).split()) for lang, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "text"))) if lang in sizes]
+            for lang, words in split:
+                sizes[lang] += len(words) - words.count(b".")
+            starts = np.repeat(np.array([trie.roots[lang] for lang, _ in split], np.int64), [len(words) for _, words in split])
+            numbers = np.array([number_of(word, 0) for _, words in split for word in words], np.int64)
+            for states in trie.states(starts, numbers):
                 counts += np.bincount(states, minlength=len(counts))
         ended = np.flatnonzero((trie.phrase >= 0) & (counts > 0))
-        yield pa.record_batch([ids[trie.phrase[ended]], counts[ended]], names=["id", "count"])
+        yield pa.record_batch([ids[trie.phrase[ended]], pa.nulls(len(ended), pa.string()), counts[ended]], names=["id", "lang", "count"])
+        yield pa.record_batch([pa.nulls(len(sizes), pa.int64()), pa.array(sizes, pa.string()), pa.array(sizes.values(), pa.int64())], names=["id", "lang", "count"])
 
-    counted = checkpointed(documents.select("lang", "text").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")))
+    counted = documents.select("lang", "text").mapInArrow(count, "id long, lang string, count long")
+    counted = checkpointed(counted.groupBy("id", "lang").agg(F.sum("count").alias("count")))
     sent.destroy()
     return counted
 
 
 def count_phrases(documents: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, count) of all phrases of one to ``rules.words`` words with ``rules.count`` occurrences or more, and (lang, n)."""
-    candidates, sizes = find_candidates(documents, rules)
+    """(lang, phrase, count) of all phrases of one to ``rules.words`` words with ``rules.count`` occurrences or more, and (lang, n), the words of each language that has any."""
+    candidates = find_candidates(documents, rules)
     shards = max(1, -(-candidates.count() // TRIE_PHRASES))
     counted = None
     for shard in range(shards):
         own = candidates.where(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard)
         counts = _count_with_trie(documents, own.toArrow())
         counted = counts if counted is None else counted.union(counts)
-    phrases = candidates.join(counted, "id").where(F.col("count") >= rules.count)
+    phrases = candidates.join(counted.select("id", "count"), "id").where(F.col("count") >= rules.count)
+    sizes = counted.where("lang is not null").select("lang", F.col("count").alias("n")).distinct()
     return checkpointed(phrases.select("lang", "phrase", "count")), sizes
 
 
