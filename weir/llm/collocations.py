@@ -31,6 +31,8 @@ TRIE_PHRASES = 500_000
 """Phrases in one trie, on average; each trie takes one scan of the texts."""
 MOST_KEYS = 4_000_000
 """Keys that a task holds before it passes on what it has."""
+SPLITS = 16
+"""Parts of the table that one task reads at most, beyond one task per core."""
 
 
 @dataclass(frozen=True)
@@ -190,6 +192,12 @@ def count_phrases(documents: DataFrame, rules: Rules) -> tuple[DataFrame, DataFr
     return checkpointed(phrases.select("lang", "phrase", "count")), sizes
 
 
+def _in_fewer_tasks(texts: DataFrame) -> DataFrame:
+    """Every task reports each phrase it meets, so the fewer tasks, the fewer reports of the same phrase."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(max(cores, -(-texts.rdd.getNumPartitions() // SPLITS)))
+
+
 def find_collocations(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): each language's phrases of two words or more by how much they hold together.
 
@@ -205,7 +213,7 @@ def find_collocations(documents: DataFrame, rules: Rules = Rules()) -> DataFrame
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select(lang.alias("lang"), "text", F.xxhash64(lang).alias("seed"))
-    phrases, sizes = count_phrases(texts, rules)
+    phrases, sizes = count_phrases(_in_fewer_tasks(texts), rules)
     words = phrases.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
 
     def part(start: F.Column | int, length: F.Column) -> F.Column:
