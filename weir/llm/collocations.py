@@ -108,6 +108,12 @@ def _filter_of(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
+def _in_fewer_tasks(texts: DataFrame) -> DataFrame:
+    """Every task reports each phrase it meets, so the fewer tasks, the fewer reports of the same phrase."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(max(cores, -(-texts.rdd.getNumPartitions() // SPLITS)))
+
+
 def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """(key, lang, phrase) of the runs of every length that pass all filters, once or more each."""
 
@@ -133,7 +139,7 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                     names=["key", "lang", "phrase"],
                 )
 
-    return documents.mapInArrow(name, "key long, lang string, phrase string")
+    return _in_fewer_tasks(documents).mapInArrow(name, "key long, lang string, phrase string")
 
 
 def find_candidates(documents: DataFrame, rules: Rules) -> DataFrame:
@@ -172,7 +178,7 @@ def _count_with_trie(documents: DataFrame, phrases: pa.Table) -> DataFrame:
         yield pa.record_batch([ids[trie.phrase[ended]], pa.nulls(len(ended), pa.string()), counts[ended]], names=["id", "lang", "count"])
         yield pa.record_batch([pa.nulls(len(sizes), pa.int64()), pa.array(sizes, pa.string()), pa.array(sizes.values(), pa.int64())], names=["id", "lang", "count"])
 
-    counted = documents.select("lang", "text").mapInArrow(count, "id long, lang string, count long")
+    counted = _in_fewer_tasks(documents.select("lang", "text")).mapInArrow(count, "id long, lang string, count long")
     counted = checkpointed(counted.groupBy("id", "lang").agg(F.sum("count").alias("count")))
     sent.destroy()
     return counted
@@ -192,12 +198,6 @@ def count_phrases(documents: DataFrame, rules: Rules) -> tuple[DataFrame, DataFr
     return checkpointed(phrases.select("lang", "phrase", "count")), sizes
 
 
-def _in_fewer_tasks(texts: DataFrame) -> DataFrame:
-    """Every task reports each phrase it meets, so the fewer tasks, the fewer reports of the same phrase."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.coalesce(max(cores, -(-texts.rdd.getNumPartitions() // SPLITS)))
-
-
 def find_collocations(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): each language's phrases of two words or more by how much they hold together.
 
@@ -213,7 +213,7 @@ def find_collocations(documents: DataFrame, rules: Rules = Rules()) -> DataFrame
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select(lang.alias("lang"), "text", F.xxhash64(lang).alias("seed"))
-    phrases, sizes = count_phrases(_in_fewer_tasks(texts), rules)
+    phrases, sizes = count_phrases(texts, rules)
     words = phrases.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
 
     def part(start: F.Column | int, length: F.Column) -> F.Column:
