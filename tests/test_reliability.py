@@ -11,7 +11,7 @@ from weir.functions.transfers import parse_transfers
 from weir.plans import best_customers, generate, workload
 from weir.sinks.topics import publish
 from weir.sources import json_archive
-from weir.sources.topics import Topic
+from weir.sources.topics import Topic, read_topic
 
 
 @pytest.mark.parametrize("key", ["t_error_message", "t_errorMessage", "tError_message", "tErrorMessage", "t__error_message"])
@@ -95,3 +95,10 @@ def test_best_customers_by_hand(spark, small_warehouse):
     assert best_customers.best_customer_sales(spark, small_warehouse).first().total == Decimal("60.00")
     rows = [tuple(r) for r in best_customers.best_customer_breakdown(spark, small_warehouse).collect()]
     assert rows == [("A", "a", Decimal("20.00"))] * 2 + [("B", "b", Decimal("10.00"))] * 2
+
+
+def test_single_messages_get_their_own_offsets(spark, tmp_root):
+    topic = Topic(name="t", path=f"{tmp_root}/single")
+    for _ in range(3):
+        publish(spark.range(1).select(F.lit(b"x").alias("value")).coalesce(1), topic)
+    assert sorted(r.offset for r in read_topic(spark, topic, stream=False, columns=("offset",)).collect()) == [0, 1, 2]

@@ -43,6 +43,19 @@ SELECT "partition", "offset", valid,
 FROM v
 """
 
+# Valid messages, one row per distinct value, with the two numbers that the clean topic adds.
+CLEAN_TRANSFERS_SQL = (
+    "WITH p AS ("
+    + TRANSFER_FIELDS_SQL
+    + """), m AS (
+  SELECT DISTINCT ON (m.value) p.*, decode(m.value)::JSON->'data' AS data
+  FROM transfer_messages m JOIN p ON p."partition" = m."partition" AND p."offset" = m."offset" WHERE p.valid),
+n AS (SELECT *, coalesce(data->'file_id', data->'fileId') AS f, coalesce(data->'tr_timestamp_complete', data->'trTimestampComplete') AS c FROM m)
+SELECT CASE WHEN json_type(f) IN ('BIGINT', 'UBIGINT') THEN (f->>'$')::BIGINT END AS file_id, src_hostname, dst_hostname, filesize,
+       job_state, error_message, CASE WHEN json_type(c) IN ('BIGINT', 'UBIGINT') THEN (c->>'$')::BIGINT END AS completed_ms
+FROM n"""
+)
+
 TRANSFER_LINK_VOLUME_SQL = (
     "WITH p AS ("
     + TRANSFER_FIELDS_SQL

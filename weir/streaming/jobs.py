@@ -15,6 +15,7 @@ from weir.session import scratch_dir
 from weir.sinks.topics import publish
 from weir.sources.topics import Topic, read_topic, table_topic
 from weir.streaming.feeds import drain, latest_snapshot, occupancy_feed, preview_sink, transfer_feed
+from weir.streaming.relay import read_clean_transfers, relay_transfers
 from weir.tables import load_table
 
 READOUT_TOPIC = "dt-readout"
@@ -50,6 +51,20 @@ def transfer_summary_stream(spark: SparkSession, root: str, interval: str = "15
     return spark.read.parquet(sink).select("partition", "offset", "summary")
 
 
+def transfer_clean_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The transfer topic relayed to a clean topic until it has caught up; the clean topic's messages."""
+    stream = read_topic(
+        spark,
+        table_topic(root, "transfer_messages", TRANSFER_TOPIC),
+        columns=("partition", "offset", "value"),
+        max_files_per_trigger=MAX_FILES_PER_TRIGGER,
+    )
+    clean = Topic(name=f"{TRANSFER_TOPIC}-clean", path=scratch_dir(spark, "clean-transfers"))
+    quarantine, checkpoint = scratch_dir(spark, "relay-quarantine"), scratch_dir(spark, "relay-checkpoint")
+    drain(relay_transfers(stream, clean, quarantine, checkpoint, trigger={"availableNow": True}))
+    return read_clean_transfers(spark, clean)
+
+
 def stream_batch_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of every micro-batch of both topics, as monitoring lines.
 
