@@ -66,9 +66,13 @@ def flatten_nested(
     )
 
 
-def read_tree(spark: SparkSession, path: str, tree: str = "Events") -> DataFrame:
-    """One named tree of nested events stored as Parquet under ``path``."""
-    return spark.read.parquet(f"{path.rstrip('/')}/{tree}")
+EVENT_TREES = {"Events": "muon_events"}
+"""The tables that hold the named trees of a root."""
+
+
+def read_tree(spark: SparkSession, root: str, tree: str = "Events") -> DataFrame:
+    """One named tree of nested events under ``root``; a tree that is not in EVENT_TREES is the table of its own name."""
+    return load_table(spark, root, EVENT_TREES.get(tree, tree))
 
 
 def muon_select(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
