@@ -47,6 +47,16 @@ def test_suffix_and_pinned_scan(spark, tmp_path):
     assert (None, None, None) in pinned
 
 
+def test_repeated_keys_and_keys_that_differ_in_case(spark, tmp_path):
+    # Made-up records that JSON allows and tables don't.
+    lines = ['{"toplevel_hostgroup":"a","toplevel_hostgroup":"b","x":1}', '{"Load":1,"load":2.5,"toplevel_hostgroup":"c"}', '{"x":1,"x":']
+    (tmp_path / "a.json").write_text("\n".join(lines), encoding="utf-8")
+    leaves = dict(ja.leaf_fields(ja.infer_schema(spark, str(tmp_path / "a.json"))))
+    assert leaves == {"Load": "bigint", "load": "double", "toplevel_hostgroup": "string", "x": "bigint", "_corrupt_record": "string"}
+    values = ja.archive_hostgroup_etl(spark, str(tmp_path / "a.json"), str(tmp_path / "s"), show=False).collect()
+    assert sorted(r.value for r in values) == ["b_site", "c_site", "null_site"]
+
+
 def test_metric_summary_matches_sql(spark, data_dir):
     from tests.oracle import assert_same
     from weir.operators import archive_metrics as am

@@ -82,14 +82,16 @@ def select_queries(suite: Mapping[str, Query], names: str | Sequence[str] = ())
     return [n for n in suite if not wanted or n in wanted]
 
 
-def _run_one(spark: SparkSession, name: str, query: Query, root: str, iteration: int, seconds_left: float) -> dict:
+def _run_one(
+    spark: SparkSession, name: str, query: Query, root: str, iteration: int, seconds_left: float, rows_under: str | None = None
+) -> dict:
     """Run one query; its jobs are cancelled when ``seconds_left`` have passed."""
     sc = spark.sparkContext
     limit = threading.Timer(min(seconds_left, threading.TIMEOUT_MAX), sc.cancelJobGroup, [name])
     limit.daemon = True
     limit.start()
     sc.setJobGroup(name, f"{name} iteration {iteration}", interruptOnCancel=True)
-    result = {"name": name, "mode": "noop", "parsingTime": None, "analysisTime": None,
+    result = {"name": name, "mode": "parquet" if rows_under else "noop", "parsingTime": None, "analysisTime": None,
               "optimizationTime": None, "planningTime": None, "executionTime": None, "result": None, "failure": None}
     try:
         t0 = time.perf_counter()
@@ -97,7 +99,10 @@ def _run_one(spark: SparkSession, name: str, query: Query, root: str, iteration:
         obs = Observation(f"rows_{name}_{iteration}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         t1 = time.perf_counter()
-        observed.write.format("noop").mode("overwrite").save()
+        if rows_under:
+            observed.write.mode("overwrite").parquet(f"{rows_under}/{name}")
+        else:
+            observed.write.format("noop").mode("overwrite").save()
         t2 = time.perf_counter()
         result.update(analysisTime=(t1 - t0) * 1000, executionTime=(t2 - t1) * 1000, result=obs.get["rows"])
     except Exception as exc:
@@ -119,6 +124,7 @@ def run_workload(
     cost_based: bool = False,
     database: str | None = None,
     analyze: bool = False,
+    rows_under: str | None = None,
 ) -> DataFrame:
     """Run the selected queries ``iterations`` times; append and return the result log.
 
@@ -127,7 +133,8 @@ def run_workload(
     and column statistics.  When ``timeout_s`` has passed, the running query is cancelled,
     and it and those still pending are recorded as failures.  ``cost_based`` turns on cost-based optimisation and join reordering for the
     run (using catalog statistics where tables have them) and restores the
-    previous settings afterwards.
+    previous settings afterwards.  With ``rows_under``, every query's rows are kept as Parquet
+    in the folder of its name there, those of the last iteration.
     """
     scale = root.rstrip("/").rsplit("/", 1)[-1]
     if database:
@@ -143,7 +150,7 @@ def run_workload(
     try:
         if database:
             spark.catalog.setCurrentDatabase(database)
-        return _run(spark, root, scale, suite, names, iterations, timeout_s, result_log)
+        return _run(spark, root, scale, suite, names, iterations, timeout_s, result_log, rows_under)
     finally:
         spark.catalog.setCurrentDatabase(current)
         for k, v in previous.items():
@@ -153,7 +160,7 @@ def run_workload(
                 spark.conf.set(k, v)
 
 
-def _run(spark, root, scale, suite, names, iterations, timeout_s, result_log) -> DataFrame:
+def _run(spark, root, scale, suite, names, iterations, timeout_s, result_log, rows_under) -> DataFrame:
     suite = dict(suite or default_suite())
     selected = select_queries(suite, names)
     started = time.time()
@@ -172,7 +179,7 @@ def _run(spark, root, scale, suite, names, iterations, timeout_s, result_log) ->
                                 "optimizationTime": None, "planningTime": None, "executionTime": None,
                                 "result": None, "failure": {"className": "TimeoutError", "message": "workload timed out"}})
                 continue
-            results.append(_run_one(spark, name, suite[name], root, iteration, timeout_s - (time.time() - started)))
+            results.append(_run_one(spark, name, suite[name], root, iteration, timeout_s - (time.time() - started), rows_under))
         rows.append({"iteration": iteration, "timestamp": int(started * 1000), "configuration": config, "results": results})
     log = spark.createDataFrame(rows, RESULT_SCHEMA)
     path = result_log or scratch_dir(spark, "workload-results")
