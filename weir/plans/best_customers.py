@@ -10,8 +10,8 @@ items to the best store customers.
    a sale counts once however many dates make its item frequent.  Inner joins keep the
    month's filter below every shuffle, where semi joins would be pushed under it.
 
-The peak is a scalar subquery, evaluated once and inlined as a literal; the
-customer spends are one grouped pass over store sales.
+The customer spends are one grouped pass over store sales.  They are stored in the shared
+checkpoint folder, and both the peak and the best customers are read from there.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.plans.common import days, sold_in
+from weir.session import checkpoint_root
 from weir.tables import Warehouse
 
 
@@ -79,6 +80,8 @@ def _best_customers(wh: Warehouse, p: BestCustomerParams) -> DataFrame:
         F.sum("spend").alias("spend_all"),
         F.sum(F.when(F.col("year_sk").isNotNull(), F.col("spend"))).alias("spend_years"),
     )
+    checkpoint_root(wh.spark)
+    spends = spends.checkpoint()
     peak = spends.agg(F.max("spend_years")).scalar()
     return spends.where(F.col("spend_all") > F.lit(Decimal(p.share)) * peak).select("customer_sk")
 
