@@ -1,8 +1,10 @@
 """Near duplicates, repeated lines and repeated passages against plain Python on small odd tables."""
 
+import random
 from collections import defaultdict
 
 from tests.llm.samples import made_up_texts, no_documents, odd_documents
+from weir.llm import repeated_passages
 from weir.llm.near_duplicates import Likeness, near_duplicate_components
 from weir.llm.repeated_lines import drop_repeated_lines
 from weir.llm.repeated_passages import drop_repeated_passages
@@ -63,25 +65,44 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(no_documents(spark)).count() == 0
 
 
-def test_repeated_passages(spark):
-    texts = made_up_texts(40, seed=2) + ["w " * 50, "one two " * 30]
-    documents, rows = odd_documents(spark, texts)
+def plainly_cut(rows, size):
+    """(doc_id, kept text, words, words removed) of every row, window by window."""
     seen, want = {}, []
     for i, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         words = (text or "").split()
         covered = set()
-        for k in range(len(words) - 9):
-            window = tuple(words[k : k + 10])
+        for k in range(len(words) - size + 1):
+            window = tuple(words[k : k + size])
             if i is not None and seen.setdefault(window, (i, k)) != (i, k):
-                covered |= set(range(k, k + 10))
+                covered |= set(range(k, k + size))
         want.append((i, " ".join(w for k, w in enumerate(words) if k not in covered), len(words), len(covered)))
+    return sorted(want, key=repr)
+
+
+def test_repeated_passages(spark):
+    documents, rows = odd_documents(spark, made_up_texts(40, seed=2) + ["w " * 50, "one two " * 30])
     cut = drop_repeated_passages(documents, size=10)
     assert cut.columns == ["doc_id", "text", "lang", "source", "n_words", "n_removed"]
     got = [tuple(r) for r in cut.select("doc_id", "text", "n_words", "n_removed").collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert sorted(got, key=repr) == plainly_cut(rows, 10)
     assert drop_repeated_passages(no_documents(spark)).count() == 0
 
 
+def test_passages_of_many_documents_over_many_tasks(spark, monkeypatch):
+    notice = [f"notice{k}" for k in range(60)]
+    rnd, texts = random.Random(11), []
+    for i, text in enumerate(made_up_texts(200, seed=4)):
+        start = rnd.randint(0, 30)
+        texts.append(" ".join([text, *notice[start : start + rnd.choice([15, 25, 30])]] if i % 3 else [text]))
+    texts.append(" ".join(f"long{k % 70_001}" for k in range(200_000)))
+    monkeypatch.setattr(repeated_passages, "TASK_DOCUMENTS", 20)
+    for bits in (128, 1 << 20):
+        monkeypatch.setattr(repeated_passages, "FILTER_BITS", bits)
+        documents, rows = odd_documents(spark, texts)
+        got = drop_repeated_passages(documents.repartition(6)).select("doc_id", "text", "n_words", "n_removed").collect()
+        assert sorted(map(tuple, got), key=repr) == plainly_cut(rows, 20)
+
+
 def test_passages_with_half_a_hash_in_common_stay(spark):
     # Made-up texts of 20 words: same beginning, and window hashes whose lower 32 bits are equal.
     text = "p8991x0 p8991x1 p8991x2 p8991x3 p8991x4 p8991x5 p8991x6 p8991x7 {} b c d e f g h i j k l"

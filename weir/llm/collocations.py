@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.llm.components import checkpointed
+from weir.llm.key_filters import filter_of, may_hold
 from weir.llm.phrase_tries import build_trie
 from weir.llm.words import hash_words, mix, slices
 
@@ -54,18 +55,13 @@ def _hashed(marked: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(found.hashes == _BREAK, np.uint64(0), found.hashes), np.diff(found.bounds)
 
 
-def _frequent(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slot = (keys >> np.uint64(6)) & np.uint64(len(bits) - 1)
-    return (bits[slot] >> (keys & np.uint64(63))) & np.uint64(1) > 0
-
-
 def safe_runs(words: np.ndarray, seeds: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Where the runs of one word start, then those of two and so on, and their keys; every shorter run within passes its filter."""
     place = np.flatnonzero(words)
     keys = mix(seeds[place] ^ words[place])
     yield place, keys
     for length, bits in enumerate(filters, 1):
-        able = _frequent(keys, bits)
+        able = may_hold(bits, keys)
         place, keys = place[able], keys[able]
         followed = np.flatnonzero(place[1:] == place[:-1] + 1)
         place = place[followed]
@@ -96,16 +92,6 @@ def _count_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     return documents.select("seed", "text").mapInArrow(count, "key long, count long")
 
 
-def _filter_of(frequent: DataFrame) -> np.ndarray:
-    """One bit per key, as 64-bit words; what comes to the driver is at most the filter's size."""
-    slot = F.shiftrightunsigned("key", 6).bitwiseAND(F.lit(FILTER_BITS // 64 - 1))
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    words = frequent.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[words.column("slot").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """(key, lang, phrase) of the runs of every length that pass all filters, once or more each."""
 
@@ -119,7 +105,7 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
             seeds = batch.column("seed").to_numpy().view(np.uint64)[owner]
             langs = batch.column("lang").to_pylist()
             for level, ((place, keys), bits) in enumerate(zip(safe_runs(hashes, seeds, filters[:-1]), filters)):
-                able = _frequent(keys, bits)
+                able = may_hold(bits, keys)
                 keys, first = np.unique(keys[able], return_index=True)
                 spot = np.searchsorted(named[level], keys)
                 new = np.append(named[level], np.uint64(0))[spot] != keys
@@ -141,7 +127,7 @@ def find_candidates(documents: DataFrame, rules: Rules) -> DataFrame:
     for _ in range(rules.words):
         counts = _count_runs(documents, filters).groupBy("key").agg(F.sum("count").alias("count"))
         level = checkpointed(counts.where(F.col("count") >= rules.count).select("key"))
-        filters.append(_filter_of(level))
+        filters.append(filter_of(level, FILTER_BITS))
         frequent = level if frequent is None else frequent.union(level)
         if not filters[-1].any():
             break

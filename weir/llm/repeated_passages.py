@@ -3,8 +3,8 @@
 A window of some 20 words is a repeat if the same words start earlier in the corpus.  All
 windows of a text are compared, yet few travel: each window is filed under one short run of
 words that it contains, its anchor, chosen by the window's words alone.  Equal windows thus
-meet under one anchor, neighbouring windows share theirs and travel as one row, and an
-anchor that occurs once ends the matter for all its windows.
+meet under one anchor, and neighbouring windows share theirs and travel as one row.  Anchors
+are counted first, by themselves; the windows of one that occurs once stay where they are.
 
 Text that a third of all documents share would crowd an anchor.  Runs of words that are
 frequent in the whole corpus are therefore chosen last, so only windows wholly inside the
@@ -17,15 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from weir.llm.key_filters import filter_of, may_hold
 from weir.llm.words import hash_words, mix, slices, windows
 
 ANCHOR_WORDS = 8
 MOST_FREQUENT = 100_000
 """Frequent runs of words that are set apart.  They affect only how work is dealt out, never the result."""
+FILTER_BITS = 1 << 27
+"""Size of the filter of anchors that occur again; a crowded one lets windows of others travel, which costs time only."""
 TASK_DOCUMENTS = 5_000
 """Documents whose windows one task compares, on average."""
 
@@ -62,18 +66,34 @@ def _anchored(texts: pa.Array, size: int, frequent: np.ndarray) -> tuple[np.ndar
     return owner, starts[first] - words.bounds[owner], np.diff([*first, len(anchor)]), order[anchor[first]], hashes
 
 
+def _recurring_anchors(documents: DataFrame, size: int, frequent: Broadcast[np.ndarray]) -> np.ndarray:
+    """A filter of the anchors that more than one row of windows has."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 16 << 20):
+            anchors = [_anchored(part.column("text"), size, frequent.value)[3] for part in slices(iter([batch]), "text")]
+            key, n = np.unique(np.concatenate(anchors), return_counts=True)
+            yield pa.record_batch([key.view(np.int64), n], names=["key", "n"])
+
+    counts = documents.select("text").mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return filter_of(counts.where("n > 1"), FILTER_BITS)
+
+
 def _repeats(documents: DataFrame, size: int) -> DataFrame:
     """(doc_id, print, start, bits): bit k is set if the window at word start + k is a repeat."""
     count = documents.count()
     tasks = max(1, -(-count // TASK_DOCUMENTS))
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_runs(documents, count))
+    context, documents = documents.sparkSession.sparkContext, documents.where("doc_id is not null")
+    frequent = context.broadcast(_frequent_runs(documents, count))
+    recurring = context.broadcast(_recurring_anchors(documents, size, frequent))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, rows = [], 0
             for part in slices(iter([batch]), "text"):
-                owner, *rest = _anchored(part.column("text"), size, frequent.value)
-                parts.append((owner + rows, *rest))
+                owner, start, n, anchor, hashes = _anchored(part.column("text"), size, frequent.value)
+                again = may_hold(recurring.value, anchor)
+                parts.append((owner[again] + rows, start[again], n[again], anchor[again], hashes[np.repeat(again, n)]))
                 rows += part.num_rows
             if not parts:
                 continue
@@ -125,8 +145,7 @@ def _repeats(documents: DataFrame, size: int) -> DataFrame:
         yield pa.record_batch([pa.array(x[kept]) for x in (doc_id, text, start, bits)], names=names)
 
     return (
-        documents.where("doc_id is not null")
-        .mapInArrow(file, "route long, doc_id long, print long, start long, bits long, windows binary")
+        documents.mapInArrow(file, "route long, doc_id long, print long, start long, bits long, windows binary")
         .repartition(tasks, "route")
         .mapInArrow(compare, "doc_id long, print long, start long, bits long")
     )
