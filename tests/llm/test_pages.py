@@ -60,3 +60,31 @@ def test_template_of_a_part_that_few_pages_have(spark):
     rows = [(i, f"http://a.example/{i}", page.format(i, extra if i < 4 else "")) for i in range(30)]
     got = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Own {i}" for i in range(30)}
+
+
+def _texts(spark, rows):
+    return {r.page_id: r.text for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_comments_teasers_and_compound_names(spark):
+    # Made-up pages; comments and teasers are articles of their own.
+    asides = [
+        "<div id='comments'><article class='comment-body'><p>First!</p></article></div>",
+        "<section class='comments-area'><article><p>First!</p></article></section>",
+        "<div class='related'><article><h3>Teaser</h3></article></div>", "<div class='related-posts'><article><h3>Teaser</h3></article></div>",
+        "<div class='cookie-banner'>We use cookies</div>", "<div class='comment_list'><p>First!</p></div>",
+    ]
+    rows = [(i, f"http://{i}.example", f"<body><article><h1>Title</h1><p>Text</p></article>{aside}</body>") for i, aside in enumerate(asides)]
+    rows += [(i + 10, f"http://{i}.test", f"<body><div class='post has-comments comments-open'><h1>Title</h1><p>Text</p></div>{aside}</body>") for i, aside in enumerate(asides)]
+    assert set(_texts(spark, rows).values()) == {"Title\nText"}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div class='text'><h1>Title</h1><p>Some text</p></div></body>"
+    assert set(_texts(spark, [(i, f"http://a.example/{i}", page) for i in range(8)]).values()) == {"Title\nSome text"}
+
+
+def test_a_single_text_on_all_pages_is_template(spark):
+    page = "<body><div class='x'>The Daily Example</div><div class='text'><h1>Title {0}</h1><p>Own {0}</p></div></body>"
+    got = _texts(spark, [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)])
+    assert got == {i: f"Title {i}\nOwn {i}" for i in range(8)}

@@ -25,8 +25,13 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "
                "breadcrumb", "breadcrumbs", "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share",
                "social", "related", "comment", "comments", "footer", "complementary", "contentinfo", "search", "pagination", "widget"}
 """Whole values of class, id or role that mark what is not the page's own text."""
+FIRM_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "comment", "comments", "related"}
+"""Of these, what holds for articles inside too: comments and teasers often are articles of their own."""
+PART_OF = {"area", "banner", "bar", "body", "box", "container", "content", "form", "inner", "item", "items", "links", "list", "popup", "posts",
+           "section", "text", "thread", "widget", "wrap", "wrapper"}
+"""Second words of names such as comments-area and cookie-banner, which mark as their first word does."""
 WHOLE = {"html", "body"} | MAIN
-"""Elements that no name can mark so, neither their own nor that of what encloses a main or outermost article element."""
+"""Elements that no name can mark so, neither their own nor, unless it is one of FIRM_NAMES, that of what encloses a main or outermost article element."""
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 """Elements whose id is an anchor made of their text."""
 NEVER_MAIN = {"html", "body", "header", "nav", "footer"}
@@ -35,6 +40,12 @@ TOP = {"header", "banner"}
 """The same, but only outside the main part, which may have a header of its own."""
 
 
+def _mark(name: str) -> str:
+    """The name itself, or the first word of one like comments-area."""
+    first, *second = re.split("[-_]+", name)
+    return first if len(second) == 1 and second[0] in PART_OF else name
+
+
 class Block(NamedTuple):
     """path: enclosing elements with those names that a site gives to places, not to single pages; main: inside an article or main element, or one named main; aside: in a part that is never text."""
 
@@ -50,7 +61,7 @@ def text_blocks(html: str) -> Iterator[Block]:
     Unclosed and stray tags are borne as browsers do: a new block ends an open paragraph,
     and an end tag closes what is open inside its element.
     """
-    stack = [("", "", False, False, False)]
+    stack = [("", "", False, False, 0)]  # the last is 1 in a part that a name marks, 2 if the name is firm
     parts: list[str] = []
     at = 0
 
@@ -59,7 +70,7 @@ def text_blocks(html: str) -> Iterator[Block]:
         parts.clear()
         if text:
             _, path, main, part, named = stack[-1]
-            yield Block(path, main, part or named, text)
+            yield Block(path, main, part or named > 0, text)
 
     while tag := _TAG.search(html, at):
         parts.append(html[at : tag.start()])
@@ -92,10 +103,11 @@ def text_blocks(html: str) -> Iterator[Block]:
         found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)] if attributes else []
         marks = {x for kind, value in found if kind != "id" or name not in HEADINGS for x in value.split()}
         main = main or name in MAIN or "main" in marks and name not in NEVER_MAIN
-        if name == "main" or name == "article" and all(opened != name for opened, *_ in stack):
-            named = False
+        if name == "main" or name == "article" and named < 2 and all(opened != name for opened, *_ in stack):
+            named = 0
         elif name not in WHOLE:
-            named = named or bool(marks & ASIDE_NAMES) or not main and bool(marks & TOP)
+            told = {_mark(x) for x in marks}
+            named = max(named, 2 * bool(told & FIRM_NAMES), bool(told & ASIDE_NAMES), not main and bool(marks & TOP))
         part = part or name in ASIDE or not main and name in TOP
         lasting = [] if name in WHOLE or name in HEADINGS else sorted(x for x in marks if x.isascii() and not _DIGIT.search(x))
         stack.append((name, ".".join([f"{path}>{name}", *lasting]), main, part, named))

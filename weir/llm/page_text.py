@@ -3,8 +3,9 @@
 Pages of one host come from a template.  It is deduced from occurrence vectors: how often a
 piece of text stands at its place in each of the host's pages.  Pieces with the same vector
 form an equivalence class; classes of several pieces that span much of the host are the
-template's fixed text.  Classes nest: outside the article, a part that only some pages have
-is judged by those pages.  Pages with the same article count once, so copies of an article
+template's fixed text, and so is a single piece outside the article on nearly all of them.
+Classes nest: outside the article, a part that only some pages have is judged by those pages.
+Pages with the same article, or without one the same text, count once, so copies of an article
 don't pass for template.  A place in the structure where nearly everything is fixed belongs
 to the template as a whole.  The other places are its slots, and their text is the page's own.
 
@@ -44,8 +45,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
             blocks = list(text_blocks(html or ""))
-            article = "\n".join(b.text for b in blocks if b.main and not b.aside)
-            page = _number(article) if article else page
+            own = [b for b in blocks if not b.aside]
+            page = _number("\n".join(b.text for b in [b for b in own if b.main] or own)) if own else page
             found = Counter((_number(b.path), b.main, _number(b.text), len(b.text)) for b in blocks)
             rows += [(page, host, path, main, text, n, n * chars) for (path, main, text, chars), n in found.items()]
             rows += [(page, host, path, False, 0, 1, 0) for path in {0, *(path for path, main, *_ in found if not main)}]
@@ -62,12 +63,13 @@ def _template_paths(pages: DataFrame, least_pages: int, least_share: float, leas
     ))
     spans = vectors.where("text = 0").select("host", F.col("path").alias("part"), F.col("pages").alias("span"))
     often = vectors.where((F.col("text") != 0) & (F.col("pages") >= least_pages))
-    classes = often.groupBy("host", "vector", "pages").agg(F.count("*").alias("members")).where("members > 1")
+    classes = often.groupBy("host", "vector", "pages").agg(F.count("*").alias("members"))
     fixed = (
         often.join(classes, ["host", "vector", "pages"])
-        .withColumn("part", F.when(F.col("main"), 0).otherwise(F.col("path")))
+        .where("members > 1 or not main")
+        .withColumn("part", F.when(F.col("main") | (F.col("members") == 1), 0).otherwise(F.col("path")))
         .join(spans, ["host", "part"])
-        .where(F.col("pages") >= F.col("span") * least_share)
+        .where(F.col("pages") >= F.col("span") * F.when(F.col("members") == 1, least_fixed).otherwise(least_share))
         .groupBy("host", "path").agg(F.sum("chars").alias("fixed"))
     )
     return (
@@ -99,7 +101,8 @@ def extract_page_text(pages: DataFrame, least_pages: int = 3, least_share: float
 
     A template class spans at least ``least_pages`` pages and ``least_share`` of its host's, or
     of those with its part; a place belongs to the template if at least ``least_fixed`` of its
-    characters do.  Of an article or main element, where there is one, all other places are
+    characters do.  A text that shares its vector with no other must be outside the article and span ``least_fixed`` of the
+    host's pages.  Of an article or main element, where there is one, all other places are
     taken, and the whole if there are none.  Blocks are joined by a
     line feed.  Null and empty pages give an empty text; pages without a readable host are
     taken as those of one host.
