@@ -7,15 +7,16 @@ import numpy as np
 from pyspark import SparkContext
 from tokenizers import Tokenizer
 
-from tests.llm.samples import no_documents, odd_documents
-from weir.llm import vector_search
+from tests.llm.samples import made_up_texts, no_documents, odd_documents
+from weir.llm import packing, vector_search
 from weir.llm.packing import Capacity, best_fit, pack_documents
 from weir.llm.source_mixing import mix_sources
 from weir.llm.vector_search import nearest_vectors
 
 
 def test_packed_pieces_give_back_every_text(spark):
-    documents, rows = odd_documents(spark)
+    special = ["<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n c", "<|endoftext |> <|endoftext|"]
+    documents, rows = odd_documents(spark, [*made_up_texts(), *special])
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     packed = pack_documents(documents, capacity=Capacity(tokens=64, documents=3)).collect()
     texts, sequences = defaultdict(dict), defaultdict(list)
@@ -32,6 +33,14 @@ def test_packed_pieces_give_back_every_text(spark):
     assert pack_documents(no_documents(spark)).count() == 0
 
 
+def test_few_sequences_are_used(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 100)
+    texts = ["word " * (1 + i * 37 % 90) for i in range(400)]
+    packed = pack_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), capacity=Capacity(tokens=128)).collect()
+    least = -(-sum(p.length for p in packed) // 128)
+    assert least <= len({p.sequence_id for p in packed}) <= 1.1 * least + 4
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.random.default_rng(3).integers(1, 101, 500)
     sequence, _ = best_fit(lengths, Capacity(tokens=100, documents=4, attention=6000))

@@ -48,12 +48,21 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 """Where a byte-level vocabulary of this kind lets tokens begin."""
 
 
+SPECIAL = {"<|endoftext|>": 50256}
+"""The vocabulary's added token; where a text holds its string, that is this one id."""
+
+
 @lru_cache(maxsize=2)
 def load_encoder(ranks: str) -> tiktoken.Encoding:
-    """The encoder of a file with one base64 token and its id a line; strings of special tokens are ordinary text."""
+    """The encoder of a file with one base64 token and its id a line."""
     with open(ranks, "rb") as lines:
         ids = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    return tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+    return tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=ids, special_tokens=SPECIAL)
+
+
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; the search for added tokens is left out where there are none, as it takes longer."""
+    return encoder.encode(text, allowed_special="all") if any(token in text for token in SPECIAL) else encoder.encode_ordinary(text)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -> DataFrame:
@@ -67,7 +76,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4").tobytes()
+                ids = np.array([*encode(encoder, text or ""), end_id], "<u4").tobytes()
                 count = len(ids) // 4
                 starts = [0, *range(count % most or most, count, most)]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], count]))]
