@@ -11,8 +11,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weir.operators import archive_metrics, delivery, nested, occupancy, runtimes, stage_metrics, statistics, transfers
-from weir.plans import generate, layout, workload
+from weir.operators import (
+    archive_load,
+    archive_metrics,
+    delivery,
+    dimuons,
+    nested,
+    occupancy,
+    orbits,
+    peak_load,
+    runtimes,
+    stage_metrics,
+    statistics,
+    transfers,
+)
+from weir.plans import generate, layout, planning_check, store_visits, workload
 from weir.sources import catalog
 from weir.streaming import jobs as stream_jobs
 
@@ -35,6 +48,12 @@ def table_jobs() -> dict[str, Job]:
         "transfer_failure_rate": transfers.transfer_failure_rate,
         "transfer_delivery_lag": transfers.transfer_delivery_lag,
         "transfer_summary_stream": stream_jobs.transfer_summary_stream,
+        "transfer_clean_topic": stream_jobs.transfer_clean_topic,
+        "transfer_peak_load": peak_load.transfer_peak_load,
+        "orbit_event_building": orbits.orbit_event_building,
+        "orbit_gaps": orbits.orbit_gaps,
+        "dimuon_mass_spectrum": dimuons.dimuon_mass_spectrum,
+        "archive_timeseries_load": archive_load.archive_timeseries_load,
         "archive_metric_summary": archive_metrics.archive_metric_summary,
         "muon_select": nested.muon_select,
         "muon_flatten": nested.muon_flatten,
@@ -49,5 +68,7 @@ def table_jobs() -> dict[str, Job]:
         "retail_partitioned_write": layout.retail_partitioned_write,
         "retail_data_generation": generate.retail_data_generation,
         "benchmark_workload_run": workload.benchmark_workload_run,
+        "optimizer_result_check": planning_check.optimizer_result_check,
+        "web_sales_after_store_visit": store_visits.web_sales_after_store_visit,
         **workload.default_suite(),
     }
