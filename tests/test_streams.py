@@ -141,6 +141,16 @@ def test_records_do_not_depend_on_split(spark, tmp_path, split_bytes):
         assert bytes(r.value) == data[i][r.record_index * 8:(r.record_index + 1) * 8]
 
 
+def test_records_are_read_through_spark_file_systems(spark, tmp_path):
+    """A view file system is known to Spark's Hadoop libraries alone."""
+    path, data = _record_files(tmp_path, [4, 30])
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.readout.link./runs", f"file://{path}")
+    recs = read_records(spark, "viewfs://readout/runs", split_bytes=64).collect()
+    assert len(recs) == 34
+    assert b"".join(bytes(r.value) for r in sorted(recs, key=lambda r: (r.file, r.record_index))) == data[0] + data[1]
+
+
 def test_records_reject_partial_file(spark, tmp_path):
     path, _ = _record_files(tmp_path, [3])
     bad = os.path.join(path, "partition-00009.bin")

@@ -1,114 +1,58 @@
 """Spark event logs as (log_file, line) rows: plain, zstd-compressed or rolling.
 
-Spark 4 writes event logs by default as rolling folders (``eventlog_v2_<app>``)
-of zstd-compressed files of bounded size.  This source reads one log file per
-input partition, decompresses it as a stream and yields lines in Arrow batches,
-so no file is ever held whole in memory.  All files of a rolling log are
-attributed to their application folder, since stage ids restart per application.
+Spark 4 writes event logs by default as rolling folders (``eventlog_v2_<app>``) of
+zstd-compressed files of bounded size.  Spark itself finds and opens the files, on any storage
+that the cluster can read: plain logs as text, cut into many tasks, and compressed ones whole,
+which are then unpacked as a stream.  All files of a rolling log are attributed to their
+application folder, since stage ids restart per application.
 """
 
 from __future__ import annotations
 
 import io
-import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as pafs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import functions as F
 
-FORMAT = "spark_event_logs"
-SCHEMA = "log_file string, line string"
 LINES_PER_BATCH = 8192
+_COMPRESSED = r"\.(zstd|zst|lz4|lzf|snappy)(\.inprogress)?$"
 
 
-class LogFile(InputPartition):
-    def __init__(self, path: str, application: str):
-        self.path, self.application = path, application
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    import zstandard
 
+    def lines_of(log: str, lines: list[str]) -> pa.RecordBatch:
+        return pa.record_batch([pa.repeat(pa.scalar(log), len(lines)), pa.array(lines, pa.string())], names=["log_file", "line"])
 
-def _filesystem(path: str):
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
-def list_log_files(path: str) -> list[tuple[str, str]]:
-    """(file, application) for every event-log file under ``path``."""
-    fs, base = _filesystem(path)
-    info = fs.get_file_info(base)
-    if info.type == pafs.FileType.File:
-        infos = [info]
-    else:
-        infos = [i for i in fs.get_file_info(pafs.FileSelector(base, recursive=True)) if i.type == pafs.FileType.File]
-    out = []
-    for i in sorted(infos, key=lambda i: i.path):
-        name = i.base_name
-        if name.startswith((".", "_", "appstatus_")) or name.endswith(".crc"):
-            continue
-        parent = i.path.rsplit("/", 1)[0]
-        rolling = parent.rsplit("/", 1)[-1].startswith("eventlog_v2_")
-        out.append((i.path, parent if rolling else i.path.removesuffix(".inprogress")))
-    return out
-
-
-class EventLogReader(DataSourceReader):
-    def __init__(self, options):
-        self.path = options["path"]
-
-    def partitions(self):
-        return [LogFile(f, app) for f, app in list_log_files(self.path)]
-
-    def read(self, partition: LogFile):
-        fs, path = _filesystem(partition.path)
-        name = path.removesuffix(".inprogress")
-        with fs.open_input_stream(path) as raw:
-            if name.endswith((".zstd", ".zst")):
-                import zstandard
-
-                stream = zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True)
-            elif name.rsplit(".", 1)[-1] in ("lz4", "lzf", "snappy"):
-                raise ValueError(f"{partition.path}: unsupported event-log codec")
-            else:
-                stream = raw
-            text = io.TextIOWrapper(io.BufferedReader(stream), encoding="utf-8", errors="replace")
-            batch = []
-            for line in text:
-                batch.append(line.rstrip("\n"))
-                if len(batch) >= LINES_PER_BATCH:
-                    yield self._batch(partition.application, batch)
-                    batch = []
-            if batch:
-                yield self._batch(partition.application, batch)
-
-    @staticmethod
-    def _batch(application: str, lines: list[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(pa.scalar(application, pa.string()), len(lines)), pa.array(lines, pa.string())],
-            names=["log_file", "line"],
-        )
-
-
-class EventLogDataSource(DataSource):
-    """``spark.read.format("spark_event_logs").load(path)``."""
-
-    @classmethod
-    def name(cls):
-        return FORMAT
-
-    def schema(self):
-        return SCHEMA
-
-    def reader(self, schema):
-        return EventLogReader(self.options)
-
-
-# Executors may not have this package installed: ship the classes by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for batch in batches:
+        for log, content in zip(batch.column("log_file").to_pylist(), batch.column("content")):
+            packed = pa.BufferReader(content.as_buffer())
+            stream = zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True)
+            lines = []
+            for line in io.TextIOWrapper(io.BufferedReader(stream), encoding="utf-8", errors="replace", newline="\n"):
+                lines.append(line.rstrip("\r\n"))
+                if len(lines) == LINES_PER_BATCH:
+                    yield lines_of(log, lines)
+                    lines = []
+            if lines:
+                yield lines_of(log, lines)
 
 
 def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Event-log lines under ``path`` with the log (application) they belong to."""
-    spark.dataSource.register(EventLogDataSource)
-    return spark.read.format(FORMAT).load(path)
+    """Event-log lines under ``path`` with the address of the log (application) they belong to.
+
+    Compressed logs must be zstd; other codecs raise.
+    """
+    name, file = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    folder = F.regexp_extract(file, r"^(.*/eventlog_v2_[^/]*)/[^/]*$", 1)
+    log = F.when(folder != "", folder).otherwise(F.regexp_replace(file, r"\.inprogress$", "")).alias("log_file")
+    is_log, compressed = ~name.startswith("appstatus_"), name.rlike(_COMPRESSED)
+    files = spark.read.option("recursiveFileLookup", "true")
+
+    plain = files.format("text").load(path).where(is_log & ~compressed).select(log, F.col("value").alias("line"))
+    known = name.rlike(r"\.zstd?(\.inprogress)?$")
+    content = F.when(known, F.col("content")).otherwise(F.raise_error(F.concat(file, F.lit(": unsupported event-log codec"))))
+    packed = files.format("binaryFile").load(path).where(is_log & compressed).select(log, content.alias("content"))
+    return plain.union(packed.mapInArrow(_unpack, "log_file string, line string"))
