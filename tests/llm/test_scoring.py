@@ -53,6 +53,19 @@ def test_junk_of_a_bad_source_is_rejected(spark):
     assert all(r.kept == (r.doc_id % 4 > 0) for r in judged)
 
 
+def test_limits_are_stable_and_follow_the_number_of_texts(spark, sf001):
+    judged = judge_quality(spark.read.parquet(f"{sf001}/documents.parquet"))
+    assert judged.exceptAll(judged).count() == 0
+    # Made up: a small source whose words are long among many texts of short words.
+    row = "range(%d) r lateral view explode(sequence(1, 60)) as w group by r.id"
+    short = spark.sql(f"select id as doc_id, array_join(collect_list(concat('w', id, 'x', w)), ' ') as text, 'en' as lang, 'a' as source from {row % 400}")
+    kept = {}
+    for n in (2, 199, 200, 201):
+        long = spark.sql(f"select id + 1000 as doc_id, array_join(collect_list(concat(repeat('longword', 3), 'x', w)), ' ') as text, 'en' as lang, 'b' as source from {row % n}")
+        kept[n] = {r.kept for r in judge_quality(short.union(long)).where("doc_id >= 1000").collect()}
+    assert kept == {2: {False}, 199: {True}, 200: {True}, 201: {True}}
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     scored = score_toxicity(documents, labels).join(labels, "doc_id").where("held_out").collect()

@@ -2,8 +2,8 @@
 
 Every measure gets a mergeable quantile sketch per language and source.  The sketches
 give the range in which that group's ordinary texts lie, and a text far outside it is
-rejected.  Groups too small to judge by themselves use their language's merged sketches,
-and languages too small those of the whole corpus.
+rejected.  A group's limits are blended with those of its language, and these with the whole
+corpus's, each by its number of texts: the fewer there are, the more the wider group counts.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ class Rules:
 
     middle: share of a group's texts, from the median to either side, that shows its spread.
     The narrower side counts for both, as junk in a bad source widens the other.  width:
-    spreads that a text may lie from the median.  least_texts: texts that a group needs for
-    limits of its own.
+    spreads that a text may lie from the median.  half_known: with every so many texts
+    in a group, the weight of the wider group's limits halves.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     middle: float = 0.35
     width: float = 6.0
-    least_texts: int = 200
+    half_known: int = 20
 
 
 MEASURES = {
@@ -46,7 +46,7 @@ texts hardly differ from rejecting one over a single symbol."""
 
 
 def _limits(texts: DataFrame, rules: Rules) -> DataFrame:
-    """(lang, source, one struct of low and high for each measure), by the smallest group that is large enough."""
+    """(lang, source, one struct of low and high for each measure)."""
     own = texts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
     )
@@ -59,18 +59,20 @@ def _limits(texts: DataFrame, rules: Rules) -> DataFrame:
         .join(F.broadcast(overall))
     )
 
-    def limits(measure: str) -> Column:
-        enough = F.lit(rules.least_texts)
-        sketch = (
-            F.when(F.col("group.n") >= enough, F.col("group")[measure])
-            .when(F.col("language.n") >= enough, F.col("language")[measure])
-            .otherwise(F.col("corpus")[measure])
-        )
+    def limits_of(level: str, measure: str) -> tuple[Column, Column]:
+        sketch = F.col(level)[measure]
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(0.5 + d)) for d in (-rules.middle, 0, rules.middle))
         reach = rules.width * F.greatest(F.least(mid - low, high - mid), F.lit(MEASURES[measure][2]))
-        return F.struct((mid - reach).alias("low"), (mid + reach).alias("high")).alias(measure)
+        return mid - reach, mid + reach
 
-    return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(limits(m) for m in MEASURES))
+    def blended(measure: str) -> Column:
+        low, high = limits_of("corpus", measure)
+        for level in ("language", "group"):
+            known = 1 - F.pow(F.lit(0.5), F.col(level)["n"] / rules.half_known)
+            low, high = (known * near + (1 - known) * wide for near, wide in zip(limits_of(level, measure), (low, high)))
+        return F.struct(low.alias("low"), high.alias("high")).alias(measure)
+
+    return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(blended(m) for m in MEASURES))
 
 
 def judge_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -84,7 +86,8 @@ def judge_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     measures = [(F.col(a) / F.greatest(F.col(b), F.lit(1))).alias(name) for name, (a, b, _) in MEASURES.items()]
     texts = checkpointed(counts.select("*", failed.alias("base_failed"), *measures))
-    limits = _limits(texts.where("not base_failed"), rules)
+    # Stored, as the sketches are randomised: every use of the result judges by the same limits.
+    limits = checkpointed(_limits(texts.where("not base_failed"), rules))
     limits = limits.select("of_lang", "of_source", F.struct(*MEASURES).alias("limits"))
     judged = join_groups(texts, limits, {"lang": "of_lang", "source": "of_source"}, F.xxhash64("doc_id"), "left")
     outside = F.filter(
