@@ -48,7 +48,26 @@ def test_gaps_are_found_over_ranges(spark):
         assert sorted(map(tuple, orbits.find_gaps(messages, size).collect())) == sorted(want)
 
 
+def test_bursts_equal_a_plain_walk(spark):
+    messages, sent = _made_up_run(spark)
+    orbits_of, want = {}, []
+    for _, number, value in sent:
+        if value and len(value) >= 8:
+            f = _fields(value)
+            orbits_of.setdefault(f["orbit"], set()).add((*f["hit"][:3], number))
+    for orbit, hits in orbits_of.items():
+        bursts = []
+        for hit in sorted(hits):
+            if bursts and hit[0] - bursts[-1][-1][0] <= 1:
+                bursts[-1].append(hit)
+            else:
+                bursts.append([hit])
+        want += [(1, orbit, b[0][0], b[-1][0], len(b), n) for b in bursts if (n := len({h[1:3] for h in b})) >= 2]
+    assert sorted(map(tuple, orbits.find_bursts(messages, 1, 2).collect())) == sorted(want) != []
+
+
 def test_stored_words(spark, sf001, odd):
     for root in (sf001, odd):
         assert assert_same(orbits.orbit_event_building(spark, root), root, orbits.ORBIT_EVENTS_SQL) > 0
         assert assert_same(orbits.orbit_gaps(spark, root), root, orbits.ORBIT_GAPS_SQL) > 0
+        assert assert_same(orbits.muon_hit_bursts(spark, root), root, orbits.HIT_BURSTS_SQL) > 0

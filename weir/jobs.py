@@ -16,6 +16,7 @@ from weir.operators import (
     archive_metrics,
     delivery,
     dimuons,
+    host_outliers,
     nested,
     occupancy,
     orbits,
@@ -52,6 +53,9 @@ def table_jobs() -> dict[str, Job]:
         "transfer_peak_load": peak_load.transfer_peak_load,
         "orbit_event_building": orbits.orbit_event_building,
         "orbit_gaps": orbits.orbit_gaps,
+        "muon_hit_bursts": orbits.muon_hit_bursts,
+        "host_metric_outliers": host_outliers.host_metric_outliers,
+        "items_bought_together": baskets.items_bought_together,
         "dimuon_mass_spectrum": dimuons.dimuon_mass_spectrum,
         "archive_timeseries_load": archive_load.archive_timeseries_load,
         "archive_metric_summary": archive_metrics.archive_metric_summary,

@@ -65,6 +65,26 @@ def find_gaps(messages: DataFrame, range_words: int = RANGE_WORDS) -> DataFrame:
     )
 
 
+def find_bursts(messages: DataFrame, max_gap: int = 16, min_channels: int = 3) -> DataFrame:
+    """Hits that several channels record almost at once within an orbit, as a passing muon leaves them.
+
+    A word belongs to the burst of the word before it if it came at most ``max_gap`` bunch crossings
+    later.  Bursts over fewer than ``min_channels`` pairs of FPGA and channel are left out.  A word
+    sent again counts once.  One shuffle brings an orbit's few words together.
+    """
+    words = numbered_words(messages, "ORBIT_CNT", "BX_COUNTER", "FPGA", "TDC_CHANNEL").repartition("run", "ORBIT_CNT").distinct()
+    in_orbit = Window.partitionBy("run", "ORBIT_CNT").orderBy("BX_COUNTER")
+    apart = F.coalesce(F.col("BX_COUNTER") - F.lag("BX_COUNTER").over(in_orbit) > max_gap, F.lit(True))
+    bursts = words.withColumn("apart", apart.cast("int")).withColumn("burst", F.sum("apart").over(in_orbit))
+    found = bursts.groupBy("run", "ORBIT_CNT", "burst").agg(
+        F.min("BX_COUNTER").alias("first_bx"),
+        F.max("BX_COUNTER").alias("last_bx"),
+        F.count("*").alias("words"),
+        F.size(F.collect_set(F.struct("FPGA", "TDC_CHANNEL"))).cast("long").alias("channels"),
+    )
+    return found.where(F.col("channels") >= min_channels).drop("burst")
+
+
 def orbit_event_building(spark: SparkSession, root: str) -> DataFrame:
     """The detector events of all runs."""
     return build_events(load_table(spark, root, "numbered_words"))
@@ -75,6 +95,11 @@ def orbit_gaps(spark: SparkSession, root: str) -> DataFrame:
     return find_gaps(load_table(spark, root, "numbered_words"))
 
 
+def muon_hit_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The muon candidates in the readout of all runs."""
+    return find_bursts(load_table(spark, root, "numbered_words"))
+
+
 # The words of a run as unsigned numbers, from the first eight bytes with the last one first.
 _WORDS_SQL = """
 WITH b AS (SELECT run, word_number, hex(value)[1:16] AS h FROM numbered_words WHERE octet_length(value) >= 8),
@@ -101,3 +126,12 @@ j AS (SELECT run, FPGA, word_number, (orbit - orbit_before + 4294967296) % 42949
       FROM p WHERE number_before IS NOT NULL)
 SELECT * FROM j WHERE orbit_jump > 1 OR lost_words > 0"""
 )
+
+HIT_BURSTS_SQL = (
+    _WORDS_SQL
+    + """, g AS (SELECT *, coalesce(BX_COUNTER - lag(BX_COUNTER) OVER o > 16, true)::INTEGER AS apart
+      FROM d WINDOW o AS (PARTITION BY run, ORBIT_CNT ORDER BY BX_COUNTER, word_number, w)),
+u AS (SELECT *, sum(apart) OVER (PARTITION BY run, ORBIT_CNT ORDER BY BX_COUNTER, word_number, w ROWS UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT run, ORBIT_CNT, min(BX_COUNTER) AS first_bx, max(BX_COUNTER) AS last_bx, count(*) AS words, count(DISTINCT FPGA * 512 + TDC_CHANNEL) AS channels
+FROM u GROUP BY run, ORBIT_CNT, burst HAVING channels >= 3"""
+)
