@@ -26,7 +26,7 @@ from weir.operators import (
     statistics,
     transfers,
 )
-from weir.plans import generate, layout, planning_check, store_visits, workload
+from weir.plans import baskets, generate, layout, planning_check, store_visits, workload
 from weir.sources import catalog
 from weir.streaming import jobs as stream_jobs
 
