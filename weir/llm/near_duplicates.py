@@ -43,6 +43,10 @@ class Likeness:
     block: int = 1000
 
 
+COLUMNS = 2048
+"""Shingles that a block's texts are compared on at once; bounds the memory that takes."""
+
+
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
     runs = shingles(hash_words(batch.column("text"), lower=True), words)
     for start, end in zip(runs.bounds, runs.bounds[1:]):
@@ -123,23 +127,22 @@ def _merged(tables: DataFrame) -> DataFrame:
 def _links_of_block(texts: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among texts given as (doc_id, shingle set)."""
     sizes = np.array([len(s) for _, s in texts])
-    flat, owner = np.concatenate([s for _, s in texts]), np.repeat(np.arange(len(texts)), sizes)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
+    flat = np.concatenate([s for _, s in texts])
+    order = np.argsort(flat, kind="stable").astype(np.int32)
+    flat = flat[order]
     same = flat[1:] == flat[:-1]
     shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    column = np.cumsum(np.concatenate([[True], ~same]))[shared]
-    owner = owner[shared]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[order[shared]]
+    # Shingles that several texts have, numbered in order: each begins where the one before was another.
+    column = np.cumsum(np.concatenate([[True], ~same])[shared], dtype=np.int32) - 1
+    del flat, order, same, shared
     common = np.zeros((len(texts), len(texts)), np.float32)
-    if len(column):
-        column = np.unique(column, return_inverse=True)[1]
-        width = int(column[-1]) + 1
-        for first in range(0, width, 8192):
-            step = min(8192, width - first)
-            start, end = np.searchsorted(column, [first, first + step])
-            part = np.zeros((len(texts), step), np.float32)
-            part[owner[start:end], column[start:end] - first] = 1
-            common += part @ part.T
+    width = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, width, COLUMNS):
+        start, end = np.searchsorted(column, [first, first + COLUMNS])
+        part = np.zeros((len(texts), COLUMNS), np.float32)
+        part[owner[start:end], column[start:end] - first] = 1
+        common += part @ part.T
     union = sizes[:, None] + sizes[None, :] - common
     root = list(range(len(texts)))
 
