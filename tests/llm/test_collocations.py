@@ -71,6 +71,40 @@ def test_nothing_to_find(spark):
     assert find_collocations(spark.createDataFrame([(1, "a b c", "en", "x")], SCHEMA)).count() == 0
 
 
+def test_tasks_do_not_each_report_every_phrase(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [(i, " ".join(rnd.choice(["so it goes", "as you like it", "by and by"]) for _ in range(8)), "en", "x") for i in range(3000)]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("lang", "text", "xxhash64(lang) AS seed").repartition(40)
+    made = defaultdict(lambda: spark.sparkContext.accumulator(0))
+    plain = type(table).mapInArrow
+
+    def counted(self, function, schema):
+        total = made[schema]
+
+        def run(batches):
+            for batch in function(batches):
+                total.add(batch.num_rows)
+                yield batch
+
+        return plain(self, run, schema)
+
+    monkeypatch.setattr(type(table), "mapInArrow", counted)
+    phrases, _ = collocations.count_phrases(table, Rules())
+    reports = {schema.split()[0]: total.value for schema, total in made.items()}
+    assert phrases.count() > 80
+    assert reports["id"] <= 2 * 40
+    assert 0 < reports["words"] < 20 * phrases.count()
+
+
+def test_runs_that_share_a_key_are_counted_apart(spark, monkeypatch):
+    table = spark.createDataFrame([("en", "a b. a b. a"), ("en", "b c"), ("de", "a")], "lang string, text string").repartition(2)
+    candidates = spark.createDataFrame([(7, "en", "a", 3), (8, "en", "a b", 4), (9, "en", "b c", 4)], "id long, lang string, phrase string, count long")
+    monkeypatch.setattr(collocations, "find_candidates", lambda *_: candidates)
+    phrases, sizes = collocations.count_phrases(table, Rules(count=2))
+    assert sorted(map(tuple, phrases.collect())) == [("en", "a", 3), ("en", "a b", 2)]
+    assert sizes.collect() == [("en", 7)]
+
+
 def test_trie_finds_every_phrase():
     rnd = random.Random(2)
     phrases = sorted({(rnd.choice(["en", "de"]), b" ".join(b"w%d" % (rnd.random() ** 3 * 300) for _ in range(rnd.randint(1, 4)))) for _ in range(5000)})

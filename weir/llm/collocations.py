@@ -2,8 +2,12 @@
 
 A phrase can only be frequent if both runs of words one shorter are.  So runs grow word by
 word: each level sums counts under 64-bit keys, and only positions whose shorter runs may be
-frequent are looked at again.  What this finds are candidates; the exact counts come from
-broadcast tries of bounded size, each run over all texts, whose counts are summed over tasks.
+frequent are looked at again.  What this finds are candidates with the counts of their keys.
+
+Broadcast tries of bounded size, each run over all texts, check these counts word by word.  No
+phrase occurs more often than its key, so if the phrases of a trie occur as often in all as
+their keys do, every single count is right, and a task reports one sum instead of a row for each
+phrase.  Only where the sums differ, because two runs share a key, are phrases counted one by one.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +32,11 @@ _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS, b"abcdefghijklmn
 _BREAK = hash_words(pa.array([b"."])).hashes[0]
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 1 << 26
-"""Size of the filter of frequent runs that tasks get; a crowded one lets more runs through, which costs time only."""
+"""Most bits of a filter of frequent runs that tasks get; a crowded one lets more runs through, which costs time only."""
 TRIE_PHRASES = 500_000
 """Phrases in one trie, on average; each trie takes one scan of the texts."""
+NAMED_FIRST = 64
+"""One text in so many names its frequent runs before all texts are searched for the rest."""
 MOST_KEYS = 4_000_000
 """Keys that a task holds before it passes on what it has."""
 
@@ -69,6 +76,11 @@ def safe_runs(words: np.ndarray, seeds: np.ndarray, filters: list[np.ndarray]) -
         yield place, keys
 
 
+def _filter_of_runs(runs: DataFrame) -> np.ndarray:
+    """The filter of their keys, with 256 bits or more for each unless ``FILTER_BITS`` are too few."""
+    return filter_of(runs, min(FILTER_BITS, max(128, 1 << (256 * runs.count()).bit_length())))
+
+
 def _count_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """(key, count) of all safe runs of one length, as tasks have them."""
 
@@ -92,8 +104,8 @@ def _count_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     return documents.select("seed", "text").mapInArrow(count, "key long, count long")
 
 
-def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """(key, lang, phrase) of the runs of every length that pass all filters, once or more each."""
+def _name_runs(documents: DataFrame, filters: list[np.ndarray], wanted: list[np.ndarray]) -> DataFrame:
+    """(words, key, lang, phrase) of the safe runs of every length that pass its filter in ``wanted``, once or more each."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = [np.empty(0, np.uint64)] * len(filters)
@@ -104,7 +116,7 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
             owner = np.repeat(np.arange(len(marked)), lengths)
             seeds = batch.column("seed").to_numpy().view(np.uint64)[owner]
             langs = batch.column("lang").to_pylist()
-            for level, ((place, keys), bits) in enumerate(zip(safe_runs(hashes, seeds, filters[:-1]), filters)):
+            for level, ((place, keys), bits) in enumerate(zip(safe_runs(hashes, seeds, filters[:-1]), wanted)):
                 able = may_hold(bits, keys)
                 keys, first = np.unique(keys[able], return_index=True)
                 spot = np.searchsorted(named[level], keys)
@@ -113,32 +125,50 @@ def _name_runs(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 starts = place[able][first[new]].tolist()
                 phrases = [b" ".join(words[i : i + level + 1]).decode() for i in starts]
                 yield pa.record_batch(
-                    [pa.array(keys[new].view(np.int64)), pa.array([langs[owner[i]] for i in starts], pa.string()), pa.array(phrases, pa.string())],
-                    names=["key", "lang", "phrase"],
+                    [
+                        pa.array(np.full(len(starts), level + 1, np.int32)),
+                        pa.array(keys[new].view(np.int64)),
+                        pa.array([langs[owner[i]] for i in starts], pa.string()),
+                        pa.array(phrases, pa.string()),
+                    ],
+                    names=["words", "key", "lang", "phrase"],
                 )
 
-    return documents.mapInArrow(name, "key long, lang string, phrase string")
+    return documents.mapInArrow(name, "words int, key long, lang string, phrase string")
+
+
+def _name_all(documents: DataFrame, filters: list[np.ndarray], frequent: DataFrame) -> DataFrame:
+    """(lang, phrase, count) of the runs whose (words, key, count) is in ``frequent``.
+
+    A frequent run occurs in most tasks, and each would name it.  So a small part of the texts
+    goes first, and all texts are then searched only for the runs that it did not name.
+    """
+    part = documents.where(F.pmod(F.xxhash64("text"), F.lit(NAMED_FIRST)) == 0)
+    first = checkpointed(_name_runs(part, filters, filters).distinct().join(frequent, ["words", "key"]))
+    rest = checkpointed(frequent.join(first, ["words", "key"], "left_anti"))
+    wanted = [_filter_of_runs(rest)] * len(filters)
+    others = _name_runs(documents, filters, wanted).distinct().join(rest, ["words", "key"])
+    return first.union(others).select("lang", "phrase", "count")
 
 
 def find_candidates(documents: DataFrame, rules: Rules) -> DataFrame:
-    """(id, lang, phrase) of all runs of up to ``rules.words`` words that may be frequent."""
+    """(id, lang, phrase, count) of all runs of up to ``rules.words`` words that may be frequent; ``count`` is that of their keys."""
     filters: list[np.ndarray] = []
     frequent = None
-    for _ in range(rules.words):
+    for length in range(1, rules.words + 1):
         counts = _count_runs(documents, filters).groupBy("key").agg(F.sum("count").alias("count"))
-        level = checkpointed(counts.where(F.col("count") >= rules.count).select("key"))
-        filters.append(filter_of(level, FILTER_BITS))
+        level = checkpointed(counts.where(F.col("count") >= rules.count).select(F.lit(length).alias("words"), "key", "count"))
+        filters.append(_filter_of_runs(level))
         frequent = level if frequent is None else frequent.union(level)
         if not filters[-1].any():
             break
-    named = _name_runs(documents, filters).distinct().join(frequent, "key", "left_semi").select("lang", "phrase")
-    return checkpointed(named.withColumn("id", F.monotonically_increasing_id()))
+    return checkpointed(_name_all(documents, filters, frequent).withColumn("id", F.monotonically_increasing_id()))
 
 
-def _count_with_trie(documents: DataFrame, phrases: pa.Table) -> DataFrame:
-    """(id, lang, count): occurrences of the phrases by id, and words of their languages by lang."""
+def _count_with_trie(documents: DataFrame, phrases: pa.Table, ids: np.ndarray) -> DataFrame:
+    """(id, lang, count): occurrences of the phrases, summed where they share one of ``ids``, and words of their languages by lang."""
     trie = build_trie(zip(phrases.column("lang").to_pylist(), phrases.column("phrase").cast(pa.binary()).to_pylist()))
-    sent = documents.sparkSession.sparkContext.broadcast((trie, phrases.column("id").to_numpy()))
+    sent = documents.sparkSession.sparkContext.broadcast((trie, ids))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, ids = sent.value
@@ -153,7 +183,10 @@ def _count_with_trie(documents: DataFrame, phrases: pa.Table) -> DataFrame:
             for states in trie.states(starts, numbers):
                 counts += np.bincount(states, minlength=len(counts))
         ended = np.flatnonzero((trie.phrase >= 0) & (counts > 0))
-        yield pa.record_batch([ids[trie.phrase[ended]], pa.nulls(len(ended), pa.string()), counts[ended]], names=["id", "lang", "count"])
+        found, place = np.unique(ids[trie.phrase[ended]], return_inverse=True)
+        sums = np.zeros(len(found), np.int64)
+        np.add.at(sums, place, counts[ended])
+        yield pa.record_batch([found, pa.nulls(len(found), pa.string()), sums], names=["id", "lang", "count"])
         yield pa.record_batch([pa.nulls(len(sizes), pa.int64()), pa.array(sizes, pa.string()), pa.array(sizes.values(), pa.int64())], names=["id", "lang", "count"])
 
     counted = documents.select("lang", "text").mapInArrow(count, "id long, lang string, count long")
@@ -166,14 +199,19 @@ def count_phrases(documents: DataFrame, rules: Rules) -> tuple[DataFrame, DataFr
     """(lang, phrase, count) of all phrases of one to ``rules.words`` words with ``rules.count`` occurrences or more, and (lang, n), the words of each language that has any."""
     candidates = find_candidates(documents, rules)
     shards = max(1, -(-candidates.count() // TRIE_PHRASES))
-    counted = None
+    phrases = sizes = None
     for shard in range(shards):
         own = candidates.where(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard)
-        counts = _count_with_trie(documents, own.toArrow())
-        counted = counts if counted is None else counted.union(counts)
-    phrases = candidates.join(counted.select("id", "count"), "id").where(F.col("count") >= rules.count)
-    sizes = counted.where("lang is not null").select("lang", F.col("count").alias("n")).distinct()
-    return checkpointed(phrases.select("lang", "phrase", "count")), sizes
+        table = own.toArrow()
+        counted = _count_with_trie(documents, table, np.zeros(len(table), np.int64))
+        size = counted.where("lang is not null").select("lang", F.col("count").alias("n"))
+        total = counted.where("lang is null").agg(F.sum("count")).first()[0]
+        if total != pc.sum(table.column("count")).as_py():
+            single = _count_with_trie(documents, table, table.column("id").to_numpy()).where("lang is null")
+            own = own.drop("count").join(single.select("id", "count"), "id").where(F.col("count") >= rules.count)
+        own = own.select("lang", "phrase", "count")
+        phrases, sizes = (own, size) if phrases is None else (phrases.union(own), sizes.union(size))
+    return checkpointed(phrases), sizes.distinct()
 
 
 def find_collocations(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
