@@ -179,6 +179,17 @@ def test_schedule_and_paced_publish(spark, tmp_path):
     assert all(a[1] <= b[1] for a, b in zip(by_slice, by_slice[1:]))
 
 
+def test_replay_lists_its_staged_slices_once(spark, tmp_path, monkeypatch):
+    recs = spark.createDataFrame([(0, i, bytes([i]) * 8) for i in range(4)], "partition int, record_index long, value binary")
+    reader, read = type(spark.read), []
+    plain = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths, **options: read.extend(paths) or plain(self, *paths, **options))
+    topic = Topic(name="r", transport="files", path=str(tmp_path / "topic"))
+    publish_paced(spark, build_schedule(recs, delay_ms=100), topic, str(tmp_path / "log"), slice_ms=100, speed=2.0)
+    assert len([path for path in read if "replay-staging" in path]) == 1
+    assert read_topic(spark, topic, stream=False).count() == 4
+
+
 def test_throughput_edge_cases(spark):
     log = spark.createDataFrame([(0, 0, 0, 0), (1, 0, 0, 0), (1, 1, 10, 10), (1, 2, 20, 2500)],
                                 "pass long, record_index long, due_ms long, sent_ms long")
